@@ -14,6 +14,7 @@ MAIN_BACKBONE = "stand_in_r18_pool"
 BASELINE_RUN = "hf-base"
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
+_SQL_DIRS = (_HERE, os.path.join(os.path.dirname(_HERE), "streaming"))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,8 +38,9 @@ def write_table(df: DataFrame, spark: SparkSession, name: str,
 
 def reference_sql(name: str) -> str | None:
     """The SQL statement shipped beside a job, if it has one."""
-    path = os.path.join(_HERE, f"{name}.sql")
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as f:
-        return f.read()
+    for folder in _SQL_DIRS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as f:
+                return f.read()
+    return None
