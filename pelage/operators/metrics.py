@@ -23,9 +23,10 @@ SCORED_COLUMNS = ["run_id", "epoch", "phase", "batch_id", "file_id", "label", "l
                   "scored_at"]
 
 
-def scored_problem(label=F.col("label"), logits=F.col("logits"),
-                   n_classes: int = NUM_CLASSES):
+def scored_problem(label=None, logits=None, n_classes: int = NUM_CLASSES):
     """The first problem of a scored row, or null when it is usable."""
+    label = F.col("label") if label is None else label
+    logits = F.col("logits") if logits is None else logits
     return (F.when(label.isNull(), F.lit("label_missing"))
             .when(~label.between(0, n_classes - 1), F.lit("label_unknown"))
             .when(F.size(logits) != F.lit(n_classes), F.lit("logits_count"))
@@ -52,16 +53,20 @@ def run_loss_weights(run_configs: DataFrame) -> DataFrame:
     return run_configs.select("run_id", "class_weights")
 
 
-def class_weight(label=F.col("label"), weights=F.col("class_weights")):
+def class_weight(label=None, weights=None):
     """weights[label] (0-based) when the run has weights, else 1.0; null for a
     null label."""
+    label = F.col("label") if label is None else label
+    weights = F.col("class_weights") if weights is None else weights
     picked = F.when(label >= 0, F.try_element_at(weights, label + 1))
     return (F.when(label.isNull(), F.lit(None).cast("double"))
             .when(weights.isNull(), F.lit(1.0))
             .otherwise(picked))
 
 
-def row_loss(label=F.col("label"), logits=F.col("logits"), n_classes: int = NUM_CLASSES):
+def row_loss(label=None, logits=None, n_classes: int = NUM_CLASSES):
+    label = F.col("label") if label is None else label
+    logits = F.col("logits") if logits is None else logits
     return F.when(label.between(0, n_classes - 1), cross_entropy(logits, label))
 
 
