@@ -54,5 +54,10 @@ def evaluate_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch loss and accumulated accuracy after each batch."""
-    return X.running_accuracy(batch_losses(spark, data_dir))
+    """Batch loss and accumulated accuracy after each batch.
+
+    The batch table (one row per batch) is written first: the running sums
+    read it twice (local sums and block totals), and the scored rows should
+    be scanned and shuffled once.
+    """
+    return X.running_accuracy(write_table(batch_losses(spark, data_dir), spark, "batch_losses"))
