@@ -18,7 +18,13 @@ BROADCAST_MAX_ROWS = 200_000
 def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` to a lookup table, broadcasting it when it has at most
-    ``max_rows`` rows (counted first: a metadata-cheap job on a small table)."""
+    ``max_rows`` rows.
+
+    The lookup is persisted before it is counted, so a lookup that is itself
+    an aggregate over a large table is computed once for the count and the
+    join.
+    """
+    small = small.persist()
     n = small.count()
     if n <= max_rows:
         return big.join(F.broadcast(small), on, how)

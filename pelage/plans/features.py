@@ -31,9 +31,7 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     written to a quarantine table."""
     feats = _features(spark, data_dir)
     checked = write_table(FT.validate_features(feats), spark, "features_checked")
-    bad = feats.join(checked.filter(~F.col("valid")).select("file_id", "backbone", "extracted_at"),
-                     ["file_id", "backbone", "extracted_at"], "left_semi") \
-        .filter(~FT.is_valid_vector(F.col("features"))).distinct()
+    bad = feats.select(*FT.FEATURE_COLUMNS).filter(~FT.is_valid_vector(F.col("features"))).distinct()
     log.info("feature rows quarantined: %d",
              write_table(bad, spark, "features_quarantine").count())
     return checked
