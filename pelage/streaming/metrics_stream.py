@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.operators import metrics as X
+from pelage.operators.joins import join_lookup
 from pelage.sources import changelog
 from pelage.sources.tables import read_table, stream_table
 from pelage.streaming.common import run_available, stream_dirs
@@ -44,7 +45,7 @@ def start_metrics_stream(spark: SparkSession, source_dir: str, run_configs: Data
         keys = spark.createDataFrame([tuple(r) for r in touched],
                                      "run_id string, epoch int, phase string")
         stored = changelog.read_changes(spark, rows_path).filter(F.col("run_id").isin(runs))
-        stored = stored.join(F.broadcast(keys), METRIC_KEYS, "left_semi")
+        stored = join_lookup(stored, keys, METRIC_KEYS, "left_semi")
         metrics = X.evaluate_epoch(X.batch_losses(stored.drop(changelog.CHANGE_COLUMN),
                                                   run_configs))
         # Groups whose rows are all unusable get an explicit empty marker.
