@@ -11,7 +11,7 @@ from pelage.operators import runs as R
 from pelage.plans import manifests
 from pelage.sources.tables import read_table
 from pelage.streaming import manifest_stream, metrics_stream, run_monitor
-from tests.oracle import normalise
+from tests.sqlcheck import normalise
 
 
 def split_table(src_dir, name, dest_root, parts, reverse=False):
