@@ -64,8 +64,9 @@ def validate_checkpoint(spark: SparkSession, data_dir: str, run_id: str = BASELI
     vectors = store(spark, data_dir).filter(F.col("backbone") == F.lit(backbone)) \
         .select("file_id", "features")
     rows = labelled.select("file_id", "label").join(vectors, "file_id", "inner")
-    scored = HD.score_head(rows, head, keys=("file_id", "label"))
-    ranked = rank_by_key(scored, "file_id", out="rank")
+    # Rank before scoring: the key-quantile pass then reads only the scan.
+    ranked = HD.score_head(rank_by_key(rows, "file_id", out="rank"), head,
+                           keys=("file_id", "label", "rank"))
     w = F.element_at(F.array(*[F.lit(x) for x in weights]), F.col("label") + 1)
     per_row = ranked.select(
         F.floor(F.col("rank") / F.lit(batch_size)).alias("batch_id"), w.alias("w"),
