@@ -35,14 +35,19 @@ def current_manifest(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_manifest_stream(spark: SparkSession, source_dir: str, checkpoint: str, table_path: str,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None,
+                          compact_every: int = 100) -> None:
     """Upsert every listing row into the listing store by path, then stop when
-    all available files are read."""
+    all available files are read. Every ``compact_every`` batches the store is
+    compacted."""
     rows = stream_table(spark, source_dir, "image_files", max_files_per_trigger) \
         .select(*LISTING_COLUMNS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changelog.append_changes(latest_listing(batch), table_path, batch_id)
+        if batch_id and batch_id % compact_every == 0:
+            changelog.compact(spark, table_path,
+                              lambda d: latest_listing(d.drop(changelog.CHANGE_COLUMN)))
 
     run_available(rows.writeStream.foreachBatch(upsert), checkpoint, "incremental_manifest")
 

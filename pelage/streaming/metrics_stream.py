@@ -31,7 +31,8 @@ def current_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
 
 def start_metrics_stream(spark: SparkSession, source_dir: str, run_configs: DataFrame,
                          checkpoint: str, out_dir: str,
-                         max_files_per_trigger: int | None = None) -> None:
+                         max_files_per_trigger: int | None = None,
+                         compact_every: int = 100) -> None:
     rows_path, metrics_path = f"{out_dir}/rows", f"{out_dir}/metrics"
     scored = stream_table(spark, source_dir, "scored_rows", max_files_per_trigger)
 
@@ -51,6 +52,9 @@ def start_metrics_stream(spark: SparkSession, source_dir: str, run_configs: Data
         # Groups whose rows are all unusable get an explicit empty marker.
         marked = keys.join(metrics, METRIC_KEYS, "left")
         changelog.append_changes(marked, metrics_path, batch_id)
+        if batch_id and batch_id % compact_every == 0:
+            changelog.compact(spark, metrics_path,
+                              lambda d: changelog.latest_by_key(d, METRIC_KEYS))
 
     run_available(scored.writeStream.foreachBatch(update), checkpoint, "epoch_metrics_stream")
 

@@ -92,7 +92,8 @@ def current_states(spark: SparkSession, table_path: str) -> DataFrame:
 
 def start_run_monitor(spark: SparkSession, source_dir: str, run_configs: DataFrame,
                       checkpoint: str, table_path: str,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None,
+                      compact_every: int = 100) -> None:
     logs = stream_table(spark, source_dir, "run_epochs", max_files_per_trigger)
     settings = run_configs.select("run_id", "patience", "delta")
     rows = logs.join(settings, "run_id", "left").select(
@@ -104,6 +105,8 @@ def start_run_monitor(spark: SparkSession, source_dir: str, run_configs: DataFra
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changelog.append_changes(batch, table_path, batch_id)
+        if batch_id and batch_id % compact_every == 0:
+            changelog.compact(spark, table_path, lambda d: changelog.latest_by_key(d, ["run_id"]))
 
     writer = states.writeStream.outputMode("update").foreachBatch(upsert)
     run_available(writer, checkpoint, "stream_run_monitor")

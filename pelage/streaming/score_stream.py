@@ -32,7 +32,8 @@ def current_predictions(spark: SparkSession, table_path: str) -> DataFrame:
 
 def start_score_stream(spark: SparkSession, source_dir: str, manifest: DataFrame, head: Head,
                        checkpoint: str, table_path: str, backbone: str = MAIN_BACKBONE,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int = 100) -> None:
     feats = stream_table(spark, source_dir, "image_features", max_files_per_trigger)
     valid = feats.filter((F.col("backbone") == F.lit(backbone))
                          & is_valid_vector(F.col("features")))
@@ -47,6 +48,8 @@ def start_score_stream(spark: SparkSession, source_dir: str, manifest: DataFrame
         scored = score_head(changed, head, keys=("file_id", "id"))
         preds = scored.select("file_id", "id", argmax_first(F.col("logits")).alias("prediction"))
         changelog.append_changes(preds, table_path, batch_id)
+        if batch_id and batch_id % compact_every == 0:
+            changelog.compact(spark, table_path, lambda d: changelog.latest_by_key(d, ["file_id"]))
 
     writer = winners.writeStream.outputMode("update").foreachBatch(upsert)
     run_available(writer, checkpoint, "stream_score_new_features")

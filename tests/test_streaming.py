@@ -44,15 +44,19 @@ def test_manifest_stream_restart(spark, sf001, scratch):
     files = split_table(sf001, "image_files", scratch, 4, reverse=True)
     ckpt, table = f"{scratch}/ckpt", f"{scratch}/table"
     release(files[:2])
-    manifest_stream.start_manifest_stream(spark, scratch, ckpt, table, max_files_per_trigger=1)
+    manifest_stream.start_manifest_stream(spark, scratch, ckpt, table, max_files_per_trigger=1,
+                                          compact_every=2)
     release(files[2:])
-    manifest_stream.start_manifest_stream(spark, scratch, ckpt, table, max_files_per_trigger=1)
+    manifest_stream.start_manifest_stream(spark, scratch, ckpt, table, max_files_per_trigger=1,
+                                          compact_every=2)
     got = manifest_stream.current_manifest(spark, table)
     listing = read_table(spark, sf001, "image_files")
     expected = manifest_stream.manifest_from_listing(listing)
     assert rows(got) == rows(expected)
     n_changes = spark.read.parquet(table).select("change").distinct().count()
     assert n_changes == 4
+    from pelage.sources import changelog
+    assert changelog.snapshot_id(spark, table) == 2
 
 
 def test_metrics_stream_restart(spark, sf001, scratch):
@@ -73,9 +77,9 @@ def test_run_monitor_restart(spark, sf001, scratch):
     configs = read_table(spark, sf001, "run_configs")
     ckpt, table = f"{scratch}/ckpt", f"{scratch}/table"
     release(files[:3])
-    run_monitor.start_run_monitor(spark, scratch, configs, ckpt, table, 1)
+    run_monitor.start_run_monitor(spark, scratch, configs, ckpt, table, 1, compact_every=2)
     release(files[3:])
-    run_monitor.start_run_monitor(spark, scratch, configs, ckpt, table, 2)
+    run_monitor.start_run_monitor(spark, scratch, configs, ckpt, table, 2, compact_every=2)
     got = run_monitor.current_states(spark, table)
     hist = R.merge_history(read_table(spark, sf001, "run_epochs"))
     assert rows(got) == rows(R.early_stop(hist, configs))
