@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.operators import export as E
-from pelage.plans.common import BASELINE_RUN, table
-from pelage.plans.scoring import unlabelled_predictions, write_table
+from pelage.plans.common import BASELINE_RUN, table, write_table
+from pelage.plans.scoring import unlabelled_predictions
 from pelage.session import work_dir
 
 log = logging.getLogger(__name__)
