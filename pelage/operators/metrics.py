@@ -1,10 +1,11 @@
 """Evaluation of logged logits: predictions, losses, batch and epoch metrics.
 
-Scored rows are keyed by run, epoch, phase and batch. A batch holds at most a
-fixed number of distinct rows, so every row-level step is partitioned by the
-batch key: duplicate removal and the batch aggregate share one shuffle, and a
-run holding a large share of the rows is spread over all its batches. The
-run's loss weights join only after rows are reduced to (batch, label) sums.
+Scored rows are keyed by run, epoch, phase and batch. Exact copies are removed
+first, combined map-side, so a row repeated many times never lands on one
+task; a batch then holds at most a fixed number of distinct rows, so the
+distinct rows are partitioned by the batch key and a run holding a large
+share of the rows is spread over all its batches. The run's loss weights
+join only after rows are reduced to (batch, label) sums.
 """
 
 from __future__ import annotations
@@ -78,10 +79,14 @@ def row_cross_entropy(scored: DataFrame, run_configs: DataFrame) -> DataFrame:
 
 
 def usable_rows(scored: DataFrame) -> DataFrame:
-    """Distinct scored rows without a problem, partitioned by batch."""
-    return (scored.select(*SCORED_COLUMNS).repartition(*BATCH)
-            .dropDuplicates(SCORED_COLUMNS)
-            .filter(scored_problem().isNull()))
+    """Distinct scored rows without a problem, partitioned by batch.
+
+    Duplicates go first: their removal is combined map-side, so even a single
+    row repeated a great many times leaves each task once. The distinct rows
+    are then partitioned by batch, which serves both batch aggregates.
+    """
+    return (scored.select(*SCORED_COLUMNS).filter(scored_problem().isNull())
+            .dropDuplicates(SCORED_COLUMNS).repartition(*BATCH))
 
 
 def batch_label_sums(scored: DataFrame) -> DataFrame:
