@@ -130,39 +130,69 @@ def submission_stamp(now: dt.datetime | None = None) -> str:
     return now.strftime("%Y%m%d%H%M")
 
 
-def write_submissions(rows: DataFrame, out_dir: str, stamp: str | None = None) -> dict[str, str]:
+def _rename_single(fs, Path, part, target_dir: str, name: str):
+    target = Path(target_dir, name)
+    if fs.exists(target):
+        raise FileExistsError(f"{target.toString()} already exists")
+    fs.mkdirs(Path(target_dir))
+    fs.rename(part, target)
+    return target
+
+
+def write_submissions(rows: DataFrame, out_dir: str, stamp: str | None = None,
+                      n_parts: int | None = None) -> dict[str, str]:
     """Write one ``id,label`` CSV with a header per run, numeric ids ascending.
 
     Files land in ``<out_dir>/run_id=<run>/submission_<yyyyMMddHHmm>.csv``.
-    Each run is one file, so each run is written by one task. Returns the
+    All runs are range-partitioned and sorted together, so a run holding most
+    of the rows is sorted and written by many tasks; each run's header is a
+    row that sorts first. A run that fits one part is renamed into place; a
+    run spread over several ordered parts is concatenated where the file
+    system supports it, and otherwise rewritten by a single task. Returns the
     written path per run.
     """
     spark = rows.sparkSession
     stamp = stamp or submission_stamp()
-    staging = f"{out_dir.rstrip('/')}/_staging_{stamp}"
-    ordered = (rows.repartition("run_id")
-               .sortWithinPartitions("run_id", F.col("id_int").asc_nulls_last(), "id", "label")
-               .select("id", "label", "run_id"))
-    ordered.write.mode("overwrite").partitionBy("run_id").option("header", True).csv(staging)
-    jvm = spark._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
+    base = out_dir.rstrip("/")
+    staging = f"{base}/_staging_{stamp}"
+    name = f"submission_{stamp}.csv"
+    order = ["run_id", "__ord", F.col("id_int").asc_nulls_last(), "id", "label"]
+    header = rows.select("run_id").distinct().select(
+        "run_id", F.lit(0).alias("__ord"), F.lit(None).cast("long").alias("id_int"),
+        F.lit("id").alias("id"), F.lit("label").alias("label"))
+    body = rows.select("run_id", F.lit(1).alias("__ord"), "id_int", "id",
+                       F.col("label").cast("string").alias("label"))
+    parts = n_parts or spark.sparkContext.defaultParallelism
+    ordered = (header.unionByName(body).repartitionByRange(parts, *order)
+               .sortWithinPartitions(*order).select("id", "label", "run_id"))
+    ordered.write.mode("overwrite").partitionBy("run_id").option("header", False).csv(staging)
+    Path = spark._jvm.org.apache.hadoop.fs.Path
     fs = Path(staging).getFileSystem(spark._jsc.hadoopConfiguration())
     written = {}
     for run_dir in fs.listStatus(Path(staging)):
-        name = run_dir.getPath().getName()
-        if not run_dir.isDirectory() or not name.startswith("run_id="):
+        dir_name = run_dir.getPath().getName()
+        if not run_dir.isDirectory() or not dir_name.startswith("run_id="):
             continue
-        parts = [s.getPath() for s in fs.listStatus(run_dir.getPath())
-                 if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file for {name}, found {len(parts)}")
-        target_dir = Path(f"{out_dir.rstrip('/')}/{name}")
-        fs.mkdirs(target_dir)
-        target = Path(target_dir, f"submission_{stamp}.csv")
-        if fs.exists(target):
-            raise FileExistsError(f"{target.toString()} already exists")
-        fs.rename(parts[0], target)
-        written[name[len("run_id="):]] = target.toString()
+        run_parts = sorted((s.getPath() for s in fs.listStatus(run_dir.getPath())
+                            if s.getPath().getName().startswith("part-")),
+                           key=lambda p: p.getName())
+        run = dir_name[len("run_id="):]
+        target_dir = f"{base}/{dir_name}"
+        target = _rename_single(fs, Path, run_parts[0], target_dir, name)
+        if len(run_parts) > 1:
+            try:
+                fs.concat(target, run_parts[1:])
+            except Exception:
+                log.info("file system cannot concatenate: writing run %s with one task", run)
+                fs.delete(target, False)
+                single = f"{staging}/_single_{len(written)}"
+                (rows.filter(F.col("run_id") == F.lit(run)).repartition(1)
+                 .sortWithinPartitions(F.col("id_int").asc_nulls_last(), "id", "label")
+                 .select("id", "label").write.option("header", True).csv(single))
+                part = [s.getPath() for s in fs.listStatus(Path(single))
+                        if s.getPath().getName().startswith("part-")][0]
+                target = _rename_single(fs, Path, part, target_dir, name)
+        written[run] = target.toString()
     fs.delete(Path(staging), True)
     return written
 

@@ -265,3 +265,16 @@ def test_checkpoint_audit_parameter_count(spark):
     broken = R.checkpoint_audit(hp.filter(F.col("name") != "fc2.bias"), ck, cfg).first()
     assert not broken.valid
     assert not math.isnan(got.n_params)
+
+
+def test_large_run_spread_over_parts_is_written_whole_and_sorted(spark, scratch):
+    ids = [(str(i), i % 2) for i in range(0, 3000, 7)] + [("5", 1)]
+    rows = E.submission_rows(preds(spark, ids))
+    written = E.write_submissions(rows, scratch, "202601050001", n_parts=6)
+    with open(written["run"].replace("file:", "")) as f:
+        lines = f.read().splitlines()
+    assert lines[0] == "id,label" and lines.count("id,label") == 1
+    got = [int(line.split(",")[0]) for line in lines[1:]]
+    assert got == sorted(got) and len(got) == len(ids)
+    back = E.read_submissions(spark, scratch, "202601050001")
+    assert back.count() == len(ids)
