@@ -94,3 +94,23 @@ def test_replay_rule_matches_batch_fold():
 def test_manifest_batch_and_stream_agree_on_labels(spark, sf001):
     labelled = rows(manifests.labelled(spark, sf001).select("file_id", "id", "label"))
     assert labelled
+
+
+def test_score_stream_restart_equals_batch_scoring(spark, sf001, scratch):
+    from pelage.operators import manifest as M
+    from pelage.operators.head import load_head
+    from pelage.plans import scoring
+    from pelage.streaming import score_stream
+    files = split_table(sf001, "image_features", scratch, 4, reverse=True)
+    head, _ = load_head(read_table(spark, sf001, "head_params"), "hf-base")
+    manifest = M.unlabelled_manifest(read_table(spark, sf001, "image_files"))
+    ckpt, table = f"{scratch}/ckpt", f"{scratch}/table"
+    release(files[:2])
+    score_stream.start_score_stream(spark, scratch, manifest, head, ckpt, table,
+                                    max_files_per_trigger=1, compact_every=2)
+    release(files[2:])
+    score_stream.start_score_stream(spark, scratch, manifest, head, ckpt, table,
+                                    max_files_per_trigger=1, compact_every=2)
+    got = score_stream.current_predictions(spark, table)
+    expected = scoring.unlabelled_predictions(spark, sf001)
+    assert rows(got) == rows(expected)
