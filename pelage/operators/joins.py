@@ -15,16 +15,27 @@ log = logging.getLogger(__name__)
 BROADCAST_MAX_ROWS = 200_000
 
 
+_COMPUTED_NODES = ("Aggregate", "Join", "Window", "Generate", "MapInPandas", "MapInArrow",
+                   "FlatMapGroupsInPandas", "Sort", "Expand")
+
+
+def _is_computed(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any(node in plan for node in _COMPUTED_NODES)
+
+
 def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` to a lookup table, broadcasting it when it has at most
     ``max_rows`` rows.
 
-    The lookup is persisted before it is counted, so a lookup that is itself
-    an aggregate over a large table is computed once for the count and the
-    join.
+    A lookup that is itself computed (an aggregate, a join, a window) is
+    checkpointed before it is counted, so it is computed once for the count
+    and the join, and its rows sit in the shared checkpoint folder rather
+    than in executor memory.
     """
-    small = small.persist()
+    if _is_computed(small):
+        small = small.checkpoint()
     n = small.count()
     if n <= max_rows:
         return big.join(F.broadcast(small), on, how)
