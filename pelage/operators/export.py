@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -154,7 +155,7 @@ def write_submissions(rows: DataFrame, out_dir: str, stamp: str | None = None,
     spark = rows.sparkSession
     stamp = stamp or submission_stamp()
     base = out_dir.rstrip("/")
-    staging = f"{base}/_staging_{stamp}"
+    staging = f"{base}/_staging_{stamp}_{uuid.uuid4().hex[:12]}"
     name = f"submission_{stamp}.csv"
     order = ["run_id", "__ord", F.col("id_int").asc_nulls_last(), "id", "label"]
     header = rows.select("run_id").distinct().select(
@@ -165,7 +166,7 @@ def write_submissions(rows: DataFrame, out_dir: str, stamp: str | None = None,
     parts = n_parts or spark.sparkContext.defaultParallelism
     ordered = (header.unionByName(body).repartitionByRange(parts, *order)
                .sortWithinPartitions(*order).select("id", "label", "run_id"))
-    ordered.write.mode("overwrite").partitionBy("run_id").option("header", False).csv(staging)
+    ordered.write.partitionBy("run_id").option("header", False).csv(staging)
     Path = spark._jvm.org.apache.hadoop.fs.Path
     fs = Path(staging).getFileSystem(spark._jsc.hadoopConfiguration())
     written = {}

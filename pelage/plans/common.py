@@ -29,7 +29,7 @@ def write_table(df: DataFrame, spark: SparkSession, name: str,
     written files instead of recomputing the plan.
     """
     path = work_dir(spark, "tables", name, fresh=True)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -3,11 +3,11 @@
 from pelage.sources import changelog
 
 
-def test_replayed_change_set_replaces_itself(spark, scratch):
+def test_replayed_change_set_is_written_once(spark, scratch):
     path = f"{scratch}/t"
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    changelog.append_changes(df, path, 0)
-    changelog.append_changes(df, path, 0)
+    assert changelog.append_changes(df, path, 0)
+    assert not changelog.append_changes(df, path, 0)
     assert changelog.read_changes(spark, path).count() == 2
 
 
