@@ -105,7 +105,7 @@ def batch_losses(scored: DataFrame, run_configs: DataFrame) -> DataFrame:
     return sums.groupBy(*BATCH).agg(
         F.sum("n").alias("n"),
         F.sum(w * F.col("n")).alias("weight_sum"),
-        (F.sum(w * F.col("sum_l")) / F.sum(w * F.col("n"))).alias("loss"),
+        F.try_divide(F.sum(w * F.col("sum_l")), F.sum(w * F.col("n"))).alias("loss"),
         F.sum("ok").cast("long").alias("correct"))
 
 

@@ -73,7 +73,8 @@ def validate_checkpoint(spark: SparkSession, data_dir: str, run_id: str = BASELI
         cross_entropy(F.col("logits"), F.col("label")).alias("l"),
         (argmax_first(F.col("logits")) == F.col("label")).cast("int").alias("ok"))
     batches = per_row.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n"), (F.sum(F.col("w") * F.col("l")) / F.sum("w")).alias("loss"),
+        F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.sum(F.col("w") * F.col("l")), F.sum("w")).alias("loss"),
         F.sum("ok").alias("ok"))
     total = batches.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_batches"),
                         F.sum(F.col("n") * F.col("loss")).alias("nl"), F.sum("ok").alias("ok"))
