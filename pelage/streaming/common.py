@@ -14,7 +14,7 @@ def stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """(checkpoint, output) folders of a stream over ``source`` in the shared
     work folder. The same job over the same source resumes where it stopped."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    base = work_dir(spark, "streams", f"{name}-v2-{tag}")
+    base = work_dir(spark, "streams", f"{name}-v3-{tag}")
     return f"{base}/_checkpoint", f"{base}/table"
 
 
