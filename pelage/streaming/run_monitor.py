@@ -78,8 +78,12 @@ def _fold(key, pdfs, state):
     epochs = sorted(merged)
     state.update(tuple([epochs] + [[merged[e][f] for e in epochs] for f in FIELDS]))
     stop, baseline, counter, last = replay(merged, patience, delta)
-    yield pd.DataFrame([{"run_id": key[0], "stop_epoch": stop, "baseline": baseline,
-                         "counter": counter, "last_epoch": last}])
+    yield pd.DataFrame({
+        "run_id": pd.array([key[0]], dtype="string"),
+        "stop_epoch": pd.array([stop], dtype="Int32"),
+        "baseline": pd.array([baseline], dtype="Float64"),
+        "counter": pd.array([counter], dtype="Int32"),
+        "last_epoch": pd.array([last], dtype="Int32")})
 
 
 def current_states(spark: SparkSession, table_path: str) -> DataFrame:
