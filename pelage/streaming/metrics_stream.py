@@ -18,6 +18,8 @@ from pelage.sources.tables import read_table, stream_table
 from pelage.streaming.common import run_available, stream_dirs
 
 METRIC_KEYS = ["run_id", "epoch", "phase"]
+# Up to this many touched runs are named in a partition filter.
+PRUNE_RUNS = 1000
 
 
 def current_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
@@ -37,15 +39,25 @@ def start_metrics_stream(spark: SparkSession, source_dir: str, run_configs: Data
     scored = stream_table(spark, source_dir, "scored_rows", max_files_per_trigger)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read several times below; keep it for this call.
+        batch = batch.persist()
+        try:
+            _update(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _update(batch: DataFrame, batch_id: int) -> None:
         changelog.append_changes(batch.select(*X.SCORED_COLUMNS), rows_path, batch_id,
                                  partition_by=("run_id",))
-        touched = batch.select(*METRIC_KEYS).distinct().collect()
-        if not touched:
+        keys = batch.select(*METRIC_KEYS).distinct()
+        if keys.isEmpty():
             return
-        runs = sorted({r.run_id for r in touched})
-        keys = spark.createDataFrame([tuple(r) for r in touched],
-                                     "run_id string, epoch int, phase string")
-        stored = changelog.read_changes(spark, rows_path).filter(F.col("run_id").isin(runs))
+        stored = changelog.read_changes(spark, rows_path)
+        # Prune the store to the touched runs' folders when they are few; the
+        # semi-join below keeps exactly the touched groups either way.
+        runs = [r.run_id for r in keys.select("run_id").distinct().limit(PRUNE_RUNS + 1).collect()]
+        if len(runs) <= PRUNE_RUNS:
+            stored = stored.filter(F.col("run_id").isin(runs))
         stored = join_lookup(stored, keys, METRIC_KEYS, "left_semi")
         metrics = X.evaluate_epoch(X.batch_losses(stored.drop(changelog.CHANGE_COLUMN),
                                                   run_configs))
