@@ -278,3 +278,16 @@ def test_large_run_spread_over_parts_is_written_whole_and_sorted(spark, scratch)
     assert got == sorted(got) and len(got) == len(ids)
     back = E.read_submissions(spark, scratch, "202601050001")
     assert back.count() == len(ids)
+
+
+def test_label_audit_warns_per_run(spark):
+    rows = [("a", 0, "train", 0, i, lab, [0.0, 1.0], T0) for i, lab in enumerate([0, 2, 2])]
+    rows += [("b", 0, "train", 0, 9, None, [0.0, 1.0], T0), ("c", 0, "train", 0, 8, 1, [1.0, 0.0], T0)]
+    audit = L.audit_labels(spark.createDataFrame(rows, TABLE_SCHEMAS["scored_rows"]))
+    got = {r.run_id: (list(r.labels), r.k, r.contiguous, r.matches_classes, r.n_rows)
+           for r in audit.collect()}
+    assert got == {"a": ([0, 2], 2, False, True, 3), "b": ([], 0, True, False, 0),
+                   "c": ([1], 1, False, False, 1)}
+    with pytest.warns(UserWarning) as caught:
+        assert L.warn_non_contiguous(audit, limit=1) == 2
+    assert len(caught) == 2 and "1 more runs" in str(caught[1].message)
