@@ -290,4 +290,5 @@ def test_label_audit_warns_per_run(spark):
                    "c": ([1], 1, False, False, 1)}
     with pytest.warns(UserWarning) as caught:
         assert L.warn_non_contiguous(audit, limit=1) == 2
-    assert len(caught) == 2 and "1 more runs" in str(caught[1].message)
+    ours = [str(w.message) for w in caught if "contiguous" in str(w.message)]
+    assert len(ours) == 2 and ours[0].startswith("run a:") and "1 more runs" in ours[1]
