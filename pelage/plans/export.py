@@ -13,6 +13,8 @@ from pelage.plans.scoring import unlabelled_predictions
 from pelage.session import work_dir
 
 log = logging.getLogger(__name__)
+# Runs named in a log message at most; the rest are counted.
+REPORT_ROWS = 100
 
 
 def _preds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +43,15 @@ def _submission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one checked CSV per accepted run and return the rows read back."""
     preds = _preds(spark, data_dir)
-    for r in E.rejected_runs(preds).collect():
+    rejected = E.rejected_runs(preds)
+    for r in rejected.orderBy("run_id").limit(REPORT_ROWS).collect():
         log.warning("run %s rejected: %s", r.run_id, r.reason)
+    n_rejected = rejected.count()
+    if n_rejected > REPORT_ROWS:
+        log.warning("%d more runs rejected; see rejected_runs", n_rejected - REPORT_ROWS)
     rows = E.submission_rows(preds)
     counts = E.reconcile_counts(rows.withColumn("prediction", F.col("label")))
-    bad = counts.filter(~F.col("consistent")).select("run_id").collect()
+    bad = counts.filter(~F.col("consistent")).select("run_id").limit(REPORT_ROWS).collect()
     if bad:
         raise ValueError(f"ids, predictions and rows disagree for runs {[r.run_id for r in bad]}")
     out_dir = out_dir or work_dir(spark, "submissions", fresh=True)
