@@ -7,8 +7,6 @@ the same definitions as batch reads.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -81,7 +79,9 @@ def stream_table(spark: SparkSession, source_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(source_dir, name)
-    if "://" not in path and os.path.isdir(path):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     # A single file: list its folder and keep only that file.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
