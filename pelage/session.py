@@ -3,6 +3,7 @@ work folder that jobs write intermediate tables and stream state to."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -73,3 +74,44 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = f"{path}-{uuid.uuid4().hex[:12]}"
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Arrow and pandas stages run library functions in worker processes. An
+    installed package is already importable there; one run from a source
+    tree is zipped, written to the shared checkpoint folder and added with
+    ``addPyFile``, so executors fetch it like any other job file.
+    """
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    if os.sep + "site-packages" + os.sep in pkg_dir + os.sep:
+        return
+    root = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    target = work_dir(spark, "lib", fresh=True) + "/pelage.zip"
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pelage.functions.stopping import EarlyStopping
 from pelage.operators.runs import DEFAULT_DELTA, DEFAULT_PATIENCE
+from pelage.session import ship_library
 from pelage.sources import changelog
 from pelage.sources.tables import read_table, stream_table
 from pelage.streaming.common import run_available, stream_dirs
@@ -104,6 +105,7 @@ def start_run_monitor(spark: SparkSession, source_dir: str, run_configs: DataFra
         "run_id", "epoch", (F.unix_micros("logged_at")).alias("logged_at"), "valid_acc",
         "train_acc", "train_loss", "valid_loss",
         F.col("valid_loss").isNull().alias("valid_loss_null"), "lr", "patience", "delta")
+    ship_library(spark)
     states = rows.groupBy("run_id").applyInPandasWithState(
         _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
