@@ -72,8 +72,9 @@ def preview_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported rows per run and label."""
-    return E.prediction_distribution(_submission_rows(spark, data_dir))
+    """Exported rows per run and label, most frequent label first per run."""
+    counts = E.prediction_distribution(_submission_rows(spark, data_dir))
+    return counts.orderBy("run_id", F.desc("n"), "label")
 
 
 def inference_to_submission(spark: SparkSession, data_dir: str, run_id: str = BASELINE_RUN,
