@@ -292,3 +292,9 @@ def test_label_audit_warns_per_run(spark):
         assert L.warn_non_contiguous(audit, limit=1) == 2
     ours = [str(w.message) for w in caught if "contiguous" in str(w.message)]
     assert len(ours) == 2 and ours[0].startswith("run a:") and "1 more runs" in ours[1]
+
+
+def test_export_with_every_run_rejected_writes_nothing(spark, scratch):
+    rows = E.submission_rows(preds(spark, [("1", 2), ("2", None)]))
+    assert E.write_submissions(rows, scratch, "202601050003") == {}
+    assert E.read_submissions(spark, scratch, "202601050003").count() == 0
