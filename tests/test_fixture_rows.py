@@ -298,3 +298,16 @@ def test_export_with_every_run_rejected_writes_nothing(spark, scratch):
     rows = E.submission_rows(preds(spark, [("1", 2), ("2", None)]))
     assert E.write_submissions(rows, scratch, "202601050003") == {}
     assert E.read_submissions(spark, scratch, "202601050003").count() == 0
+
+
+def test_scoring_without_a_saved_head_fails(spark):
+    from pelage.operators.head import MissingHeadError, load_head
+    hp = spark.createDataFrame([], TABLE_SCHEMAS["head_params"])
+    with pytest.raises(MissingHeadError):
+        load_head(hp, "hf-base")
+    one = spark.createDataFrame([("other", 1, "fc1.bias", [2], [0.0, 0.0], [0.0, 0.0], [0.0, 0.0])],
+                                TABLE_SCHEMAS["head_params"])
+    with pytest.raises(MissingHeadError):
+        load_head(one, "hf-base")
+    with pytest.raises(MissingHeadError):
+        load_head(one, "other")
