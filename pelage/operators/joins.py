@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pelage.session import checkpointed
+
 log = logging.getLogger(__name__)
 
 # Rows of a narrow lookup (a key and a few small columns) that may be shipped
@@ -35,7 +37,7 @@ def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
     than in executor memory.
     """
     if _is_computed(small):
-        small = small.checkpoint()
+        small = checkpointed(small)
     n = small.count()
     if n <= max_rows:
         return big.join(F.broadcast(small), on, how)

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,27 +40,37 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
-_LOCAL_DIRS: dict[str, str] = {}
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
-    The folder comes from ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a private folder of its own, as in tests.
+    The folder comes from ``spark.checkpoint.dir``, or else from the checkpoint
+    directory the caller has set on the context. Only a local-mode session
+    with neither gets a private folder of its own, as in tests.
     """
+    sc = spark.sparkContext
     current = spark.conf.get(CHECKPOINT_CONF, None)
+    if current:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(current)
+        return current
+    current = sc.getCheckpointDir()
     if current:
         return current
-    sc = spark.sparkContext
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder all executors share")
-    app = sc.applicationId
-    if app not in _LOCAL_DIRS:
-        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="pelage-ckpt-")
-        sc.setCheckpointDir(_LOCAL_DIRS[app])
-    return _LOCAL_DIRS[app]
+    folder = tempfile.mkdtemp(prefix="pelage-ckpt-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    Works in any session: the folder is set first when nobody has set one.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
