@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import zlib
+from array import array
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,30 +26,28 @@ SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 
 #: How byte-level BPE cuts a text before merging.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+         r"|\s++$|\s+(?!\S)|\s")
 
 #: Pieces that one task ranks at a time, on average.
 RANK_ROWS = 100_000
 
-_encodings: dict = {}
+_encoders: dict[str, Callable[[str], list[int]]] = {}
 
 
-def encoding(ranks_file: str):
-    """The byte-level BPE encoding of a rank file, loaded once per process."""
+def encoder(ranks_file: str) -> Callable[[str], list[int]]:
+    """Turns a text into ids by a byte-level BPE rank file, loaded once per process.
+
+    Control strings are plain text.
+    """
     import tiktoken
 
-    if ranks_file not in _encodings:
+    if ranks_file not in _encoders:
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        _encodings[ranks_file] = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return _encodings[ranks_file]
-
-
-def token_ids(ranks_file: str, text: str | None, end_token: int = END_TOKEN) -> np.ndarray:
-    """A text's ids with the closing token; control strings are plain text."""
-    ids = encoding(ranks_file).encode_to_numpy(text or "", disallowed_special=())
-    return np.append(ids, end_token).astype("<u4")
+        _encoders[ranks_file] = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return _encoders[ranks_file]
 
 
 def _cuts(n: int, size: int) -> list[tuple[int, int]]:
@@ -68,11 +68,12 @@ def token_pieces(text: Column, ranks_file: str, size: int = SEQUENCE_TOKENS,
 
     def batch(texts: pa.Array) -> pa.Array:
         columns, offsets = [[] for _ in kinds], [0]
+        encode = encoder(ranks_file)
         for text in texts:
-            ids = token_ids(ranks_file, text.as_py(), end_token)
+            ids = np.frombuffer(array("I", encode(text.as_py() or "") + [end_token]), np.uint32)
             for piece, (a, n) in enumerate(_cuts(len(ids), size)):
                 own = ids[a:a + n]
-                for column, value in zip(columns, (piece, a, n, zlib.crc32(own.tobytes()), own)):
+                for column, value in zip(columns, (piece, a, n, zlib.crc32(own.astype("<u4")), own)):
                     column.append(value)
             offsets.append(len(columns[0]))
         rows = pa.StructArray.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, kinds)],
