@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pelage.session import ship_library
+from pelage.session import checkpointed, ship_library
 
 #: A subtree is template text if it stands on so many different pages of its
 #: host, and on this share of them.
@@ -194,8 +194,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     columns are not read.
     """
     ship_library(pages.sparkSession)
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host(F.col(url_col)).alias("host"),
-                        parsed(F.col(html_col)).alias("p")).select("id", "url", "host", "p.*")
+    rows = checkpointed(pages.select(
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), host(F.col(url_col)).alias("host"),
+        parsed(F.col(html_col)).alias("p")).select("id", "url", "host", "p.*"))
     marked = rows.join(site_templates(rows, min_pages, min_share), "host", "left")
     template = F.coalesce("template", F.array().cast("array<long>"))
     kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["within"], template))
