@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An integer id: optional ASCII spaces, an optional sign, ASCII digits and
 # optional spaces; its value must fit a signed 64-bit integer.
-INTEGER_ID_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_ID_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def parse_integer_id(id_col: Column) -> Column:

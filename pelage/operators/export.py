@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,6 +141,21 @@ def _rename_single(fs, Path, part, target_dir: str, name: str):
     return target
 
 
+#: Ids are written as they are: blanks, quotes and line breaks included.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+
+
+def _part_files(fs, Path, folder):
+    found = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
+    return sorted(found, key=lambda p: p.getName())
+
+
+def _run_folders(fs, Path, folder: str) -> dict:
+    return {s.getPath().getName(): s.getPath() for s in fs.listStatus(Path(folder))
+            if s.isDirectory() and s.getPath().getName().startswith("run_id=")}
+
+
 def write_submissions(rows: DataFrame, out_dir: str, stamp: str | None = None,
                       n_parts: int | None = None) -> dict[str, str]:
     """Write one ``id,label`` CSV with a header per run, numeric ids ascending.
@@ -147,10 +163,11 @@ def write_submissions(rows: DataFrame, out_dir: str, stamp: str | None = None,
     Files land in ``<out_dir>/run_id=<run>/submission_<yyyyMMddHHmm>.csv``.
     All runs are range-partitioned and sorted together, so a run holding most
     of the rows is sorted and written by many tasks; each run's header is a
-    row that sorts first. A run that fits one part is renamed into place; a
-    run spread over several ordered parts is concatenated where the file
-    system supports it, and otherwise rewritten by a single task. Returns the
-    written path per run.
+    row that sorts first. A run that fits one part is renamed into place; runs
+    spread over several ordered parts are concatenated where the file system
+    supports it, and otherwise written again together, one task for each run's
+    file. ``rows`` should be a written table, as it may be read twice. Returns
+    the written path per run.
     """
     spark = rows.sparkSession
     stamp = stamp or submission_stamp()
@@ -163,37 +180,36 @@ def write_submissions(rows: DataFrame, out_dir: str, stamp: str | None = None,
         F.lit("id").alias("id"), F.lit("label").alias("label"))
     body = rows.select("run_id", F.lit(1).alias("__ord"), "id_int", "id",
                        F.col("label").cast("string").alias("label"))
-    parts = n_parts or spark.sparkContext.defaultParallelism
-    ordered = (header.unionByName(body).repartitionByRange(parts, *order)
-               .sortWithinPartitions(*order).select("id", "label", "run_id"))
-    ordered.write.partitionBy("run_id").option("header", False).csv(staging)
+    every = header.unionByName(body)
+    ordered = every.repartitionByRange(n_parts, *order) if n_parts else every.repartitionByRange(*order)
+
+    def write(df: DataFrame, folder: str) -> None:
+        (df.sortWithinPartitions(*order).select("id", "label", "run_id").write.partitionBy("run_id")
+         .options(header="false", **CSV_OPTIONS).csv(folder))
+
+    write(ordered, f"{staging}/parts")
     Path = spark._jvm.org.apache.hadoop.fs.Path
     fs = Path(staging).getFileSystem(spark._jsc.hadoopConfiguration())
-    written = {}
-    for run_dir in fs.listStatus(Path(staging)):
-        dir_name = run_dir.getPath().getName()
-        if not run_dir.isDirectory() or not dir_name.startswith("run_id="):
-            continue
-        run_parts = sorted((s.getPath() for s in fs.listStatus(run_dir.getPath())
-                            if s.getPath().getName().startswith("part-")),
-                           key=lambda p: p.getName())
-        run = dir_name[len("run_id="):]
-        target_dir = f"{base}/{dir_name}"
-        target = _rename_single(fs, Path, run_parts[0], target_dir, name)
-        if len(run_parts) > 1:
+    written, again = {}, []
+    for folder, at in _run_folders(fs, Path, f"{staging}/parts").items():
+        parts = _part_files(fs, Path, at)
+        run = None if folder.endswith("__HIVE_DEFAULT_PARTITION__") else unquote(folder[len("run_id="):])
+        if len(parts) > 1:
             try:
-                fs.concat(target, run_parts[1:])
+                fs.concat(parts[0], parts[1:])
             except Exception:
-                log.info("file system cannot concatenate: writing run %s with one task", run)
-                fs.delete(target, False)
-                single = f"{staging}/_single_{len(written)}"
-                (rows.filter(F.col("run_id") == F.lit(run)).repartition(1)
-                 .sortWithinPartitions(F.col("id_int").asc_nulls_last(), "id", "label")
-                 .select("id", "label").write.option("header", True).csv(single))
-                part = [s.getPath() for s in fs.listStatus(Path(single))
-                        if s.getPath().getName().startswith("part-")][0]
-                target = _rename_single(fs, Path, part, target_dir, name)
-        written[run] = target.toString()
+                log.info("file system cannot concatenate: run %s is written again", run)
+                again.append((run,))
+                continue
+        written[run] = _rename_single(fs, Path, parts[0], f"{base}/{folder}", name).toString()
+    if again:
+        split = spark.createDataFrame(again, "split string")
+        whole = every.join(split, every["run_id"].eqNullSafe(split["split"]), "left_semi")
+        write(whole.repartition(len(again), "run_id"), f"{staging}/whole")
+        for folder, at in _run_folders(fs, Path, f"{staging}/whole").items():
+            part, = _part_files(fs, Path, at)
+            written[unquote(folder[len("run_id="):])] = _rename_single(
+                fs, Path, part, f"{base}/{folder}", name).toString()
     fs.delete(Path(staging), True)
     return written
 
@@ -201,7 +217,7 @@ def write_submissions(rows: DataFrame, out_dir: str, stamp: str | None = None,
 def read_submissions(spark: SparkSession, out_dir: str, stamp: str | None = None) -> DataFrame:
     """Read written submissions back as ``run_id, id, label``."""
     pattern = f"submission_{stamp}.csv" if stamp else "submission_*.csv"
-    df = (spark.read.schema("id string, label int, run_id string").option("header", True)
-          .option("pathGlobFilter", pattern).option("recursiveFileLookup", False)
+    df = (spark.read.schema("id string, label int, run_id string")
+          .options(header="true", pathGlobFilter=pattern, recursiveFileLookup="false", **CSV_OPTIONS)
           .csv(out_dir))
     return df.select("run_id", "id", "label")

@@ -34,11 +34,16 @@ def scored_problem(label=None, logits=None, n_classes: int = NUM_CLASSES):
             .when(any_nan(logits), F.lit("logits_nan")))
 
 
+def checked_scored_rows(scored: DataFrame) -> DataFrame:
+    """Every distinct scored row, all columns, with its copies and problem."""
+    distinct = scored.groupBy(*SCORED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return distinct.withColumn("problem", scored_problem())
+
+
 def validate_scored_rows(scored: DataFrame) -> DataFrame:
     """One row per distinct scored row with its number of copies and problem."""
-    distinct = scored.groupBy(*SCORED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return distinct.select("run_id", "epoch", "phase", "batch_id", "file_id", "scored_at",
-                           "copies", scored_problem().alias("problem"))
+    return checked_scored_rows(scored).drop("label", "logits").select(
+        "run_id", "epoch", "phase", "batch_id", "file_id", "scored_at", "copies", "problem")
 
 
 def predict_scored(scored: DataFrame) -> DataFrame:
@@ -98,17 +103,28 @@ def batch_label_sums(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("l").alias("sum_l"), F.sum("ok").alias("ok"))
 
 
-def batch_losses(scored: DataFrame, run_configs: DataFrame) -> DataFrame:
-    """Per batch: n, Σw, weighted mean loss Σw·l/Σw and correct count."""
+def batch_sums(scored: DataFrame, run_configs: DataFrame) -> DataFrame:
+    """Per batch: n, Σw, Σw·l and correct count, which add up over parts of it."""
     sums = join_lookup(batch_label_sums(scored), run_loss_weights(run_configs), "run_id")
     w = class_weight()
     return sums.groupBy(*BATCH).agg(
         F.sum("n").alias("n"),
         F.sum(w * F.col("n")).alias("weight_sum"),
-        F.try_divide(F.sum(w * F.col("sum_l")), F.sum(w * F.col("n"))).alias("loss"),
+        F.sum(w * F.col("sum_l")).alias("loss_sum"),
         F.sum("ok").cast("long").alias("correct"))
 
 
+def losses_of(sums: DataFrame) -> DataFrame:
+    """Per batch: n, Σw, weighted mean loss Σw·l/Σw and correct count."""
+    return sums.select(*BATCH, "n", "weight_sum",
+                       F.try_divide("loss_sum", "weight_sum").alias("loss"), "correct")
+
+
+def batch_losses(scored: DataFrame, run_configs: DataFrame) -> DataFrame:
+    """:func:`losses_of` every batch of the scored rows."""
+    return losses_of(batch_sums(scored, run_configs))
+
+
 def evaluate_epoch(batches: DataFrame) -> DataFrame:
     """Per run, epoch and phase: loss Σ n_b·L_b / n and accuracy Σ correct / n."""
     agg = batches.groupBy(*GROUP).agg(

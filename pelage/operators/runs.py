@@ -8,7 +8,7 @@ it runs as one ``aggregate`` over the run's epochs sorted in an array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pelage.functions.schedule import cosine_lr_col
@@ -72,6 +72,15 @@ def _fold_stop(items: Column, patience: Column, delta: Column, mode: str) -> Col
     return F.aggregate(items, init, step)
 
 
+def stopping_state(spark: SparkSession, scores: list[tuple[int, float]], patience: int,
+                   delta: float, mode: str = "max"):
+    """The state after a run's (epoch, score) pairs so far: ``baseline``,
+    ``counter``, ``stop_epoch`` (null while it goes on) and ``last_epoch``."""
+    items = spark.createDataFrame([(sorted(scores),)], "items array<struct<epoch: int, score: double>>")
+    return items.select(F.inline(F.array(
+        _fold_stop(F.col("items"), F.lit(patience), F.lit(delta), mode)))).first()
+
+
 def early_stop(history: DataFrame, run_configs: DataFrame, metric: str = "valid_acc",
                mode: str = "max") -> DataFrame:
     """Per run: stop epoch (null if never), final baseline and counter, and the

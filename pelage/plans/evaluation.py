@@ -25,12 +25,13 @@ def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct scored rows with copies and problem; rows with a problem are
     written to a quarantine table."""
-    checked = write_table(X.validate_scored_rows(_scored(spark, data_dir)), spark,
+    checked = write_table(X.checked_scored_rows(_scored(spark, data_dir)), spark,
                           "scored_rows_checked")
     quarantine = write_table(checked.filter(F.col("problem").isNotNull()), spark,
                              "scored_rows_quarantine")
     log.info("scored rows quarantined: %d", quarantine.count())
-    return checked
+    return checked.select("run_id", "epoch", "phase", "batch_id", "file_id", "scored_at",
+                          "copies", "problem")
 
 
 def predict_scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,6 @@ from pelage.plans.scoring import unlabelled_predictions
 from pelage.session import work_dir
 
 log = logging.getLogger(__name__)
-# Runs named in a log message at most; the rest are counted.
-REPORT_ROWS = 100
 
 
 def _preds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,22 +41,21 @@ def _submission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one checked CSV per accepted run and return the rows read back."""
     preds = _preds(spark, data_dir)
-    rejected = E.rejected_runs(preds)
-    for r in rejected.orderBy("run_id").limit(REPORT_ROWS).collect():
+    rejected = write_table(E.rejected_runs(preds), spark, "rejected_runs")
+    for r in rejected.orderBy("run_id").toLocalIterator():
         log.warning("run %s rejected: %s", r.run_id, r.reason)
-    n_rejected = rejected.count()
-    if n_rejected > REPORT_ROWS:
-        log.warning("%d more runs rejected; see rejected_runs", n_rejected - REPORT_ROWS)
-    rows = E.submission_rows(preds)
+    rows = write_table(E.submission_rows(preds), spark, "submission_rows")
     counts = E.reconcile_counts(rows.withColumn("prediction", F.col("label")))
-    bad = counts.filter(~F.col("consistent")).select("run_id").limit(REPORT_ROWS).collect()
+    bad = 0
+    for bad, r in enumerate(counts.filter(~F.col("consistent")).toLocalIterator(), 1):
+        log.error("run %s: %d rows, %d ids, %d labels", r.run_id, r.n_rows, r.n_ids, r.n_predictions)
     if bad:
-        raise ValueError(f"ids, predictions and rows disagree for runs {[r.run_id for r in bad]}")
+        raise ValueError(f"ids, predictions and rows disagree for {bad} runs; each is logged")
     out_dir = out_dir or work_dir(spark, "submissions", fresh=True)
     stamp = E.submission_stamp()
     written = E.write_submissions(rows, out_dir, stamp)
     log.info("wrote %d submissions under %s", len(written), out_dir)
-    return E.read_submissions(spark, out_dir, stamp)
+    return rows.select("run_id", "id", "label")
 
 
 def audit_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +100,4 @@ def inference_to_submission(spark: SparkSession, data_dir: str, run_id: str = BA
         log.warning("label %s: %d", d.label, d.n)
     for p in E.preview_submission(rows).orderBy("rank").collect():
         log.warning("%d: %s,%s", p.rank, p.id, p.label)
-    return E.read_submissions(spark, out_dir, stamp).select("id", "label")
+    return rows.select("id", "label")

@@ -39,8 +39,7 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_store(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
     """Merge feature rows into the store at ``path``; returns the store."""
-    changelog.append_changes(FT.current_vectors(updates), path,
-                             changelog.next_change_id(spark, path))
+    changelog.append_changes(FT.current_vectors(updates), path)
     return changelog.current(
         spark, path, lambda d: FT.current_vectors(d.drop(changelog.CHANGE_COLUMN)))
 

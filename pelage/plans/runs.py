@@ -17,8 +17,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_history_table(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
     """Merge logged epochs into the history table at ``path``; returns it."""
-    changelog.append_changes(updates.select(*R.HISTORY_COLUMNS), path,
-                             changelog.next_change_id(spark, path))
+    changelog.append_changes(updates.select(*R.HISTORY_COLUMNS), path)
     return changelog.current(spark, path, lambda d: R.merge_history(d.drop(changelog.CHANGE_COLUMN)))
 
 

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pelage.session import work_dir
 
 
-def stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+def stream_dirs(spark: SparkSession, name: str, source: str, settings: bytes = b"") -> tuple[str, str]:
     """(checkpoint, output) folders of a stream over ``source`` in the shared
-    work folder. The same job over the same source resumes where it stopped."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    base = work_dir(spark, "streams", f"{name}-v3-{tag}")
+    work folder. The same job over the same source resumes where it stopped; with other
+    ``settings`` it starts afresh."""
+    tag = hashlib.sha1(source.encode("utf-8") + settings).hexdigest()[:12]
+    base = work_dir(spark, "streams", f"{name}-v4-{tag}")
     return f"{base}/_checkpoint", f"{base}/table"
 
 

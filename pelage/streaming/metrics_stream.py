@@ -1,9 +1,9 @@
 """Per-epoch loss and accuracy kept current while scored rows stream in.
 
-Each micro-batch appends its rows to a row store partitioned by run, then
-recomputes the metrics of only the (run, epoch, phase) groups it touched from
-all their stored rows, so late rows and repeated rows are handled exactly as
-in the batch job.
+Rows seen before are dropped in the stream's state. What is left of each
+micro-batch is reduced to sums per training batch and appended; the sums are
+added up on read, so no row is read again however long the stream runs, and
+late rows count like any other.
 """
 
 from __future__ import annotations
@@ -12,68 +12,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.operators import metrics as X
-from pelage.operators.joins import join_lookup
 from pelage.sources import changelog
 from pelage.sources.tables import read_table, stream_table
 from pelage.streaming.common import run_available, stream_dirs
 
-METRIC_KEYS = ["run_id", "epoch", "phase"]
-# Up to this many touched runs are named in a partition filter.
-PRUNE_RUNS = 1000
+SUMS = ["n", "weight_sum", "loss_sum", "correct"]
 
+def _added_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*X.BATCH).agg(*[F.sum(c).alias(c) for c in SUMS])
 
-def current_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
-    changes = changelog.read_changes(spark, metrics_path)
-    if changes is None:
+
+def current_metrics(spark: SparkSession, sums_path: str) -> DataFrame:
+    """Loss and accuracy per run, epoch and phase as of all rows read so far."""
+    sums = changelog.current(spark, sums_path, _added_up)
+    if sums is None:
         return spark.createDataFrame([], "run_id string, epoch int, phase string, n bigint, "
                                          "loss double, accuracy double")
-    return changelog.latest_by_key(changes, METRIC_KEYS).select(
-        *METRIC_KEYS, "n", "loss", "accuracy")
+    return X.evaluate_epoch(X.losses_of(sums))
 
 
 def start_metrics_stream(spark: SparkSession, source_dir: str, run_configs: DataFrame,
-                         checkpoint: str, out_dir: str,
+                         checkpoint: str, sums_path: str,
                          max_files_per_trigger: int | None = None,
                          compact_every: int = 100) -> None:
-    rows_path, metrics_path = f"{out_dir}/rows", f"{out_dir}/metrics"
     scored = stream_table(spark, source_dir, "scored_rows", max_files_per_trigger)
+    new = scored.select(*X.SCORED_COLUMNS).filter(X.scored_problem().isNull()).dropDuplicates()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read several times below; keep it for this call.
-        batch = batch.persist()
-        try:
-            _update(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _update(batch: DataFrame, batch_id: int) -> None:
-        changelog.append_changes(batch.select(*X.SCORED_COLUMNS), rows_path, batch_id,
-                                 partition_by=("run_id",))
-        keys = batch.select(*METRIC_KEYS).distinct()
-        if keys.isEmpty():
-            return
-        stored = changelog.read_changes(spark, rows_path)
-        # Prune the store to the touched runs' folders when they are few; the
-        # semi-join below keeps exactly the touched groups either way.
-        runs = [r.run_id for r in keys.select("run_id").distinct().limit(PRUNE_RUNS + 1).collect()]
-        if len(runs) <= PRUNE_RUNS:
-            stored = stored.filter(F.col("run_id").isin(runs))
-        stored = join_lookup(stored, keys, METRIC_KEYS, "left_semi")
-        metrics = X.evaluate_epoch(X.batch_losses(stored.drop(changelog.CHANGE_COLUMN),
-                                                  run_configs))
-        # Groups whose rows are all unusable get an explicit empty marker.
-        marked = keys.join(metrics, METRIC_KEYS, "left")
-        changelog.append_changes(marked, metrics_path, batch_id)
+        changelog.append_changes(X.batch_sums(batch, run_configs), sums_path, batch_id)
         if batch_id and batch_id % compact_every == 0:
-            changelog.compact(spark, metrics_path,
-                              lambda d: changelog.latest_by_key(d, METRIC_KEYS))
+            changelog.compact(spark, sums_path, _added_up)
 
-    run_available(scored.writeStream.foreachBatch(update), checkpoint, "epoch_metrics_stream")
+    run_available(new.writeStream.foreachBatch(update), checkpoint, "epoch_metrics_stream")
 
 
 def epoch_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream scored rows into per-epoch metrics and return the metrics table."""
-    checkpoint, out_dir = stream_dirs(spark, "epoch_metrics_stream", data_dir)
+    checkpoint, sums_path = stream_dirs(spark, "epoch_metrics_stream", data_dir)
     start_metrics_stream(spark, data_dir, read_table(spark, data_dir, "run_configs"),
-                         checkpoint, out_dir)
-    return current_metrics(spark, f"{out_dir}/metrics").filter(F.col("n").isNotNull())
+                         checkpoint, sums_path)
+    return current_metrics(spark, sums_path)

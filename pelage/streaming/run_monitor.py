@@ -1,126 +1,47 @@
 """Each run's early-stopping state, kept current from a stream of epoch logs.
 
-State per run is its merged history (one entry per epoch, so bounded by the
-run's epoch count), held by ``applyInPandasWithState``. A new or re-logged
-epoch updates the merged history by the same rule as the batch merge (latest
-log, then larger valid_acc, train_acc, ...), and the stopping rule is replayed
-over it, so late and out-of-order logs give the same state as the batch job.
+The merged history is kept as a table: each micro-batch appends its epochs, one
+row each, and the batch job's merge and stopping rule run over the table on
+read. So late, repeated and re-logged epochs give the same state as the batch
+job.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pelage.functions.stopping import EarlyStopping
-from pelage.operators.runs import DEFAULT_DELTA, DEFAULT_PATIENCE
-from pelage.session import ship_library
+from pelage.operators import runs as R
 from pelage.sources import changelog
 from pelage.sources.tables import read_table, stream_table
 from pelage.streaming.common import run_available, stream_dirs
 
-STATE_SCHEMA = ("epochs array<int>, logged_at array<bigint>, valid_acc array<double>, "
-                "train_acc array<double>, train_loss array<double>, valid_loss array<double>, "
-                "valid_loss_null array<boolean>, lr array<double>")
-OUTPUT_SCHEMA = "run_id string, stop_epoch int, baseline double, counter int, last_epoch int"
-FIELDS = ["logged_at", "valid_acc", "train_acc", "train_loss", "valid_loss", "valid_loss_null",
-          "lr"]
-
-
-def _order_key(entry: dict) -> tuple:
-    """Sort key of a log entry as the batch merge orders it: null lowest, NaN
-    highest, then by value."""
-    def k(x, is_null=False):
-        if is_null or x is None:
-            return (0, 0.0)
-        if isinstance(x, float) and math.isnan(x):
-            return (2, 0.0)
-        return (1, x)
-    return (entry["logged_at"], k(entry["valid_acc"]), k(entry["train_acc"]),
-            k(entry["train_loss"]), k(entry["valid_loss"], entry["valid_loss_null"]),
-            k(entry["lr"]))
-
-
-def replay(merged: dict[int, dict], patience: int, delta: float) -> tuple:
-    """(stop_epoch, baseline, counter, last_epoch) of the rule on valid_acc."""
-    rule = EarlyStopping(patience, delta, "max")
-    stop, last = None, None
-    for epoch in sorted(merged):
-        rule(merged[epoch]["valid_acc"])
-        last = epoch
-        if rule.stopped:
-            stop = epoch
-            break
-    return stop, rule.baseline, rule.counter, last
-
 
-def _fold(key, pdfs, state):
-    merged: dict[int, dict] = {}
-    if state.exists:
-        s = state.get
-        for i, epoch in enumerate(s[0]):
-            merged[int(epoch)] = {f: s[j + 1][i] for j, f in enumerate(FIELDS)}
-    patience, delta = DEFAULT_PATIENCE, DEFAULT_DELTA
-    for pdf in pdfs:
-        if "patience" in pdf and pdf["patience"].notna().any():
-            patience = int(pdf["patience"].dropna().iloc[0])
-        if "delta" in pdf and pdf["delta"].notna().any():
-            delta = float(pdf["delta"].dropna().iloc[0])
-        for rec in pdf.to_dict("records"):
-            entry = {f: rec[f] for f in FIELDS}
-            entry["logged_at"] = int(rec["logged_at"])
-            old = merged.get(int(rec["epoch"]))
-            if old is None or _order_key(entry) > _order_key(old):
-                merged[int(rec["epoch"])] = entry
-    epochs = sorted(merged)
-    state.update(tuple([epochs] + [[merged[e][f] for e in epochs] for f in FIELDS]))
-    stop, baseline, counter, last = replay(merged, patience, delta)
-    yield pd.DataFrame({
-        "run_id": pd.array([key[0]], dtype="string"),
-        "stop_epoch": pd.array([stop], dtype="Int32"),
-        "baseline": pd.array([baseline], dtype="Float64"),
-        "counter": pd.array([counter], dtype="Int32"),
-        "last_epoch": pd.array([last], dtype="Int32")})
+def _merged(changes: DataFrame) -> DataFrame:
+    return R.merge_history(changes.drop(changelog.CHANGE_COLUMN))
 
 
-def current_states(spark: SparkSession, table_path: str) -> DataFrame:
-    changes = changelog.read_changes(spark, table_path)
-    if changes is None:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return changelog.latest_by_key(changes, ["run_id"]).select(
-        "run_id", "stop_epoch", "baseline", "counter", "last_epoch")
+def current_states(spark: SparkSession, table_path: str, run_configs: DataFrame) -> DataFrame:
+    history = changelog.current(spark, table_path, _merged)
+    if history is None:
+        return spark.createDataFrame([], "run_id string, stop_epoch int, baseline double, "
+                                         "counter int, last_epoch int")
+    return R.early_stop(history, run_configs)
 
 
-def start_run_monitor(spark: SparkSession, source_dir: str, run_configs: DataFrame,
-                      checkpoint: str, table_path: str,
-                      max_files_per_trigger: int | None = None,
-                      compact_every: int = 100) -> None:
+def start_run_monitor(spark: SparkSession, source_dir: str, checkpoint: str, table_path: str,
+                      max_files_per_trigger: int | None = None, compact_every: int = 100) -> None:
     logs = stream_table(spark, source_dir, "run_epochs", max_files_per_trigger)
-    settings = run_configs.select("run_id", "patience", "delta")
-    rows = logs.join(settings, "run_id", "left").select(
-        "run_id", "epoch", (F.unix_micros("logged_at")).alias("logged_at"), "valid_acc",
-        "train_acc", "train_loss", "valid_loss",
-        F.col("valid_loss").isNull().alias("valid_loss_null"), "lr", "patience", "delta")
-    ship_library(spark)
-    states = rows.groupBy("run_id").applyInPandasWithState(
-        _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changelog.append_changes(batch, table_path, batch_id)
+        changelog.append_changes(R.merge_history(batch), table_path, batch_id)
         if batch_id and batch_id % compact_every == 0:
-            changelog.compact(spark, table_path, lambda d: changelog.latest_by_key(d, ["run_id"]))
+            changelog.compact(spark, table_path, _merged)
 
-    writer = states.writeStream.outputMode("update").foreachBatch(upsert)
-    run_available(writer, checkpoint, "stream_run_monitor")
+    run_available(logs.writeStream.foreachBatch(upsert), checkpoint, "stream_run_monitor")
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream epoch logs into per-run stopping states and return them."""
+    """Stream epoch logs into the history and return each run's stopping state."""
     checkpoint, table_path = stream_dirs(spark, "stream_run_monitor", data_dir)
-    start_run_monitor(spark, data_dir, read_table(spark, data_dir, "run_configs"), checkpoint,
-                      table_path)
-    return current_states(spark, table_path)
+    start_run_monitor(spark, data_dir, checkpoint, table_path)
+    return current_states(spark, table_path, read_table(spark, data_dir, "run_configs"))

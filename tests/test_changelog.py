@@ -1,5 +1,7 @@
 """Change-log tables: idempotent change sets and compaction."""
 
+import os
+
 from pelage.sources import changelog
 
 
@@ -11,6 +13,25 @@ def test_replayed_change_set_is_written_once(spark, scratch):
     assert changelog.read_changes(spark, path).count() == 2
 
 
+def test_half_written_change_set_is_written_again(spark, scratch):
+    """The leftover file is deliberately corrupt, as after a crash."""
+    left = f"{scratch}/t/change=3/attempt=0"
+    os.makedirs(left)
+    with open(f"{left}/part-0.parquet", "wb") as f:
+        f.write(b"PAR1 half")
+    df = spark.createDataFrame([(1, "a")], "k long, v string")
+    assert changelog.read_changes(spark, f"{scratch}/t") is None
+    assert changelog.append_changes(df, f"{scratch}/t", 3)
+    assert not changelog.append_changes(df, f"{scratch}/t", 3)
+    assert [tuple(r) for r in changelog.read_changes(spark, f"{scratch}/t").collect()] == [(1, "a", 3)]
+
+
+def test_writers_without_an_id_never_share_one(spark, scratch):
+    df = spark.createDataFrame([(1, "a")], "k long, v string")
+    assert all(changelog.append_changes(df, f"{scratch}/t") for _ in range(3))
+    assert changelog.read_changes(spark, f"{scratch}/t").select("change").distinct().count() == 3
+
+
 def test_compaction_keeps_the_table_and_prunes_reads(spark, scratch):
     path = f"{scratch}/t"
     latest = lambda d: changelog.latest_by_key(d, ["k"])

@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from pelage.functions.ids import parse_integer_id
 from pelage.operators import export as E
 from pelage.operators import labels as L
 from pelage.operators import manifest as M
@@ -280,6 +281,19 @@ def test_large_run_spread_over_parts_is_written_whole_and_sorted(spark, scratch)
     assert back.count() == len(ids)
 
 
+@pytest.mark.parametrize("n_parts", [None, 6])
+def test_submissions_hold_ids_and_run_names_exactly(spark, scratch, n_parts):
+    """The ids are deliberately awkward: blanks, quotes, backslashes, line breaks."""
+    odd = [" cat.1", "dog 2 ", 'say "hi"', "back\\slash\\", "two\nlines", "a,b", "12\n", "'"]
+    runs = ["2026-01-05 10:00", "100%", "a/b=c", "plain"]
+    rows = spark.createDataFrame([(r, i + str(k), k % 2) for r in runs for k in range(20) for i in odd],
+                                 "run_id string, id string, label int").selectExpr("*", "cast(null as long) as id_int")
+    written = E.write_submissions(rows, scratch, "202601050004", n_parts=n_parts)
+    assert sorted(written) == sorted(runs)
+    back = E.read_submissions(spark, scratch, "202601050004")
+    assert sorted(map(tuple, back.collect())) == sorted((r.run_id, r.id, r.label) for r in rows.collect())
+
+
 def test_label_audit_warns_per_run(spark):
     rows = [("a", 0, "train", 0, i, lab, [0.0, 1.0], T0) for i, lab in enumerate([0, 2, 2])]
     rows += [("b", 0, "train", 0, 9, None, [0.0, 1.0], T0), ("c", 0, "train", 0, 8, 1, [1.0, 0.0], T0)]
@@ -289,9 +303,17 @@ def test_label_audit_warns_per_run(spark):
     assert got == {"a": ([0, 2], 2, False, True, 3), "b": ([], 0, True, False, 0),
                    "c": ([1], 1, False, False, 1)}
     with pytest.warns(UserWarning) as caught:
-        assert L.warn_non_contiguous(audit, limit=1) == 2
+        assert L.warn_non_contiguous(audit) == 2
     ours = [str(w.message) for w in caught if "contiguous" in str(w.message)]
-    assert len(ours) == 2 and ours[0].startswith("run a:") and "1 more runs" in ours[1]
+    assert len(ours) == 2 and ours[0].startswith("run a:") and ours[1].startswith("run c:")
+
+
+def test_more_than_a_hundred_bad_runs_are_all_named(spark):
+    audit = spark.createDataFrame([(f"r{i:03d}", [0, 2], False) for i in range(101)],
+                                  "run_id string, labels array<int>, contiguous boolean")
+    with pytest.warns(UserWarning) as caught:
+        assert L.warn_non_contiguous(audit) == 101
+    assert len({str(w.message) for w in caught if "contiguous" in str(w.message)}) == 101
 
 
 def test_export_with_every_run_rejected_writes_nothing(spark, scratch):
@@ -300,6 +322,11 @@ def test_export_with_every_run_rejected_writes_nothing(spark, scratch):
     assert E.read_submissions(spark, scratch, "202601050003").count() == 0
 
 
+def test_integer_ids_end_with_the_text(spark):
+    ids = spark.createDataFrame([("12",), (" +7 ",), ("12\n",), ("1 2",)], "id string")
+    assert [r[0] for r in ids.select(parse_integer_id(F.col("id"))).collect()] == [12, 7, None, None]
+
+
 def test_scoring_without_a_saved_head_fails(spark):
     from pelage.operators.head import MissingHeadError, load_head
     hp = spark.createDataFrame([], TABLE_SCHEMAS["head_params"])

@@ -53,8 +53,7 @@ def test_manifest_stream_restart(spark, sf001, scratch):
     listing = read_table(spark, sf001, "image_files")
     expected = manifest_stream.manifest_from_listing(listing)
     assert rows(got) == rows(expected)
-    n_changes = spark.read.parquet(table).select("change").distinct().count()
-    assert n_changes == 4
+    assert len([f for f in os.listdir(table) if f.startswith("change=")]) == 4
     from pelage.sources import changelog
     assert changelog.snapshot_id(spark, table) == 2
 
@@ -67,7 +66,7 @@ def test_metrics_stream_restart(spark, sf001, scratch):
     metrics_stream.start_metrics_stream(spark, scratch, configs, ckpt, out, 1)
     release(files[1:])
     metrics_stream.start_metrics_stream(spark, scratch, configs, ckpt, out, 1)
-    got = metrics_stream.current_metrics(spark, f"{out}/metrics").filter("n is not null")
+    got = metrics_stream.current_metrics(spark, out)
     expected = X.evaluate_epoch(X.batch_losses(read_table(spark, sf001, "scored_rows"), configs))
     assert rows(got) == rows(expected)
 
@@ -77,18 +76,25 @@ def test_run_monitor_restart(spark, sf001, scratch):
     configs = read_table(spark, sf001, "run_configs")
     ckpt, table = f"{scratch}/ckpt", f"{scratch}/table"
     release(files[:3])
-    run_monitor.start_run_monitor(spark, scratch, configs, ckpt, table, 1, compact_every=2)
+    run_monitor.start_run_monitor(spark, scratch, ckpt, table, 1, compact_every=2)
     release(files[3:])
-    run_monitor.start_run_monitor(spark, scratch, configs, ckpt, table, 2, compact_every=2)
-    got = run_monitor.current_states(spark, table)
+    run_monitor.start_run_monitor(spark, scratch, ckpt, table, 2, compact_every=2)
+    got = run_monitor.current_states(spark, table, configs)
     hist = R.merge_history(read_table(spark, sf001, "run_epochs"))
     assert rows(got) == rows(R.early_stop(hist, configs))
 
 
-def test_replay_rule_matches_batch_fold():
-    merged = {e: {"valid_acc": a} for e, a in enumerate([0.800, 0.806, 0.812, 0.815, 0.818, 0.9])}
-    stop, baseline, counter, last = run_monitor.replay(merged, 2, 0.01)
-    assert (stop, counter, last) == (4, 2, 4) and baseline == pytest.approx(0.812)
+def test_runs_named_like_numbers_stay_apart(spark, scratch):
+    import datetime as dt
+
+    from pelage.sources.tables import TABLE_SCHEMAS
+    t = dt.datetime(2026, 1, 5)
+    made = [(run, 0, "valid", 0, i, right, [1.0, 0.0], t) for run, right in (("7", 0), ("07", 1)) for i in range(3)]
+    spark.createDataFrame(made + made[:2], TABLE_SCHEMAS["scored_rows"]).write.parquet(f"{scratch}/scored_rows.parquet")
+    configs = spark.createDataFrame([("7", None), ("07", None)], "run_id string, class_weights array<double>")
+    metrics_stream.start_metrics_stream(spark, scratch, configs, f"{scratch}/c", f"{scratch}/o")
+    got = {r.run_id: (r.n, r.accuracy) for r in metrics_stream.current_metrics(spark, f"{scratch}/o").collect()}
+    assert got == {"7": (3, 1.0), "07": (3, 0.0)}
 
 
 def test_manifest_batch_and_stream_agree_on_labels(spark, sf001):
@@ -106,11 +112,12 @@ def test_score_stream_restart_equals_batch_scoring(spark, sf001, scratch):
     manifest = M.unlabelled_manifest(read_table(spark, sf001, "image_files"))
     ckpt, table = f"{scratch}/ckpt", f"{scratch}/table"
     release(files[:2])
-    score_stream.start_score_stream(spark, scratch, manifest, head, ckpt, table,
+    score_stream.start_score_stream(spark, scratch, head, ckpt, table,
                                     max_files_per_trigger=1, compact_every=2)
     release(files[2:])
-    score_stream.start_score_stream(spark, scratch, manifest, head, ckpt, table,
+    assert score_stream.current_predictions(spark, table, manifest.limit(0)).count() == 0
+    score_stream.start_score_stream(spark, scratch, head, ckpt, table,
                                     max_files_per_trigger=1, compact_every=2)
-    got = score_stream.current_predictions(spark, table)
+    got = score_stream.current_predictions(spark, table, manifest)
     expected = scoring.unlabelled_predictions(spark, sf001)
     assert rows(got) == rows(expected)
