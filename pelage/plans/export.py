@@ -74,25 +74,22 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy("run_id", F.desc("n"), "label")
 
 
-def inference_to_submission(spark: SparkSession, data_dir: str, run_id: str = BASELINE_RUN,
-                            out_dir: str | None = None) -> DataFrame:
-    """Score the unlabelled folder with the saved head and write the submission.
+def submit(spark: SparkSession, preds: DataFrame, run_id: str, out_dir: str | None = None) -> DataFrame:
+    """Write stored ``id, prediction`` rows as the submission of a run.
 
     Checks counts, writes the CSV, reports its audit and label counts and shows
-    its first rows; returns the written rows read back.
+    its first rows; returns the written rows.
     """
-    preds = write_table(unlabelled_predictions(spark, data_dir, run_id), spark,
-                        "inference_predictions")
     raw = preds.select(F.lit(run_id).alias("run_id"), "id", "prediction")
     counts = E.reconcile_counts(raw).first()
     if counts is None:
-        log.warning("no unlabelled file has features: the submission is empty")
+        log.warning("nothing was scored: the submission is empty")
     elif not counts.consistent:
         raise ValueError(f"ids, predictions and rows disagree: {counts.asDict()}")
     rows = write_table(E.submission_rows(raw), spark, "inference_submission_rows")
     out_dir = out_dir or work_dir(spark, "inference_submission", fresh=True)
-    stamp = E.submission_stamp()
-    E.write_submissions(rows, out_dir, stamp)
+    written = E.write_submissions(rows, out_dir, E.submission_stamp())
+    log.info("wrote %s", list(written.values()))
     for a in E.audit_submission(rows).collect():
         log.warning("submission: %d rows, %d null cells, ids %s..%s, labels %s",
                     a.n_rows, a.null_cells, a.min_id, a.max_id, list(a.labels))
@@ -101,3 +98,11 @@ def inference_to_submission(spark: SparkSession, data_dir: str, run_id: str = BA
     for p in E.preview_submission(rows).orderBy("rank").collect():
         log.warning("%d: %s,%s", p.rank, p.id, p.label)
     return rows.select("id", "label")
+
+
+def inference_to_submission(spark: SparkSession, data_dir: str, run_id: str = BASELINE_RUN,
+                            out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Score the unlabelled folder with a saved head and write the submission."""
+    preds = write_table(unlabelled_predictions(spark, data_dir, run_id, checkpoint=checkpoint), spark,
+                        "inference_predictions")
+    return submit(spark, preds, run_id, out_dir)

@@ -56,6 +56,12 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "head_params": _schema(
         ("run_id", _S), ("epoch", _I), ("name", _S), ("shape", T.ArrayType(_I)),
         ("values", T.ArrayType(_D)), ("m", T.ArrayType(_D)), ("v", T.ArrayType(_D))),
+    # Camera photos with their bytes, mostly JPEG.
+    "photos": _schema(("file_id", _L), ("folder", _S), ("file_name", _S),
+                      ("content", T.BinaryType())),
+    # Weights of frozen backbones, one row per tensor.
+    "backbone_params": _schema(("backbone", _S), ("name", _S), ("shape", T.ArrayType(_I)),
+                               ("values", T.ArrayType(_D))),
 }
 
 
