@@ -5,7 +5,9 @@ consecutive lines as a fingerprint, so any repeated run of that length has a
 fingerprint in common with its earlier copy. Fingerprints that occur once are
 dropped, which leaves few lines. Around each remaining one the match is
 extended both ways, one window of ``run`` lines after the other, as far as an
-earlier place holds the same lines, and what is covered is deleted. Only
+earlier place holds the same lines, and what is covered is deleted. Fewer lines
+than ``run`` count as well if they hold many words: each such window is a
+fingerprint of its own, so long paragraphs are found wherever they stand. Only
 DataFrame functions are used.
 """
 
@@ -18,6 +20,9 @@ from pelage.session import checkpointed
 
 RUN_LINES = 3
 
+#: Fewer lines are a run too if they have more words than this together.
+RUN_WORDS = 50
+
 
 def _fingerprints(hashes: Column, run: int) -> Column:
     """Positions, from 1, of the smallest hash in each window of ``run`` lines."""
@@ -29,51 +34,73 @@ def _fingerprints(hashes: Column, run: int) -> Column:
     return F.array_distinct(F.transform(starts, smallest))
 
 
-def repeated_windows(lines: DataFrame, run: int = RUN_LINES) -> DataFrame:
-    """Windows of ``run`` lines whose lines also stand at an earlier place.
+def _wordy(words: Column, run: int, run_words: int) -> Column:
+    """First line and width of all windows under ``run`` lines with enough words."""
+    def of_width(width: int) -> Column:
+        def enough(i: Column) -> Column:
+            total = F.aggregate(F.slice(words, i, width), F.lit(0), lambda a, b: a + b)
+            return (i + width - 1 <= F.size(words)) & (total > run_words)
+
+        return F.transform(F.filter(F.sequence(F.lit(1), F.size(words)), enough),
+                           lambda i: F.struct(i.alias("first"), F.lit(width).alias("width")))
+
+    return F.concat(*map(of_width, range(1, max(run, 2))))
 
-    ``lines`` has one row per document: ``id``, ``version`` and ``hashes``, an
-    array of line hashes. Places are ordered by id and position. Returns ``id``,
-    ``version`` and ``start``, the window's first line, from 1.
+
+def repeated_windows(lines: DataFrame, run: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
+    """Windows whose lines also stand at an earlier place.
+
+    A window is ``run`` lines, or fewer with more than ``run_words`` words.
+    ``lines`` has one row per document: ``id``, ``version``, and the arrays
+    ``hashes`` and ``words`` with every line's hash and number of words. Places
+    are ordered by id and position. Returns ``id``, ``version``, ``start``, the
+    window's first line, from 1, and ``width``, its number of lines.
     """
     long_enough = lines.where(F.size("hashes") >= run)
     marks = long_enough.select(
         "id", "version", "hashes", F.explode(_fingerprints(F.col("hashes"), run)).alias("at"))
     first = F.greatest(F.lit(1), F.col("at") - run + 1)
     marks = marks.select("id", "version", F.element_at("hashes", F.col("at")).alias("mark"),
-                         first.alias("first"), F.slice("hashes", first, F.col("at") - first + run).alias("near"))
+                         first.alias("first"), F.lit(run).alias("width"),
+                         F.slice("hashes", first, F.col("at") - first + run).alias("near"))
+    wordy = lines.select("id", "version", "hashes", F.inline(_wordy(F.col("words"), run, run_words)))
+    near = F.slice("hashes", F.col("first"), F.col("width"))
+    marks = marks.union(wordy.select("id", "version", F.xxhash64(near), "first", "width", near))
     again = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    around = marks.join(again, "mark").select("id", "version", "first", "near", F.posexplode(
-        F.sequence(F.lit(1), F.size("near") - run + 1)).alias("shift", "place"))
-    windows = around.select("id", "version", (F.col("first") + F.col("shift")).alias("start"),
-                            F.slice("near", F.col("place"), run).alias("window")).distinct()
+    around = marks.join(again, "mark").select("id", "version", "first", "width", "near", F.posexplode(
+        F.sequence(F.lit(1), F.size("near") - F.col("width") + 1)).alias("shift", "place"))
+    windows = around.select("id", "version", (F.col("first") + F.col("shift")).alias("start"), "width",
+                            F.slice("near", F.col("place"), F.col("width")).alias("window")).distinct()
     place = F.struct("id", "start")
     earliest = windows.groupBy("window").agg(
         F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
     return windows.join(earliest, "window").where(place > F.col("earliest")).select(
-        "id", "version", "start")
+        "id", "version", "start", "width")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          run: int = RUN_LINES) -> DataFrame:
-    """``docs`` with every later copy of ``run`` or more consecutive lines deleted.
+                          run: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
+    """``docs`` with every later copy of a run of lines deleted.
+
+    A run is ``run`` or more consecutive lines, or fewer that have more than
+    ``run_words`` words together, such as one long paragraph.
 
     All columns are returned, with the shortened text, and ``lines_removed`` is
     added. The copy in the document with the smallest id stays, within one
     document the first. Lines end at line feeds and are compared whole, without
-    surrounding blanks. Texts of fewer lines, empty and null texts stay as they
-    are. Rows that share an id and text are one document and never shorten each
+    surrounding blanks. Empty and null texts stay as they are. Rows that share an id and text are one document and never shorten each
     other; a null id is smaller than any other.
     """
     text = F.col(text_col)
     version = F.xxhash64(text)
     hashes = F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
+    words = F.transform(F.split(text, "\n"), lambda line: F.regexp_count(line, F.lit(r"\S+")))
     lines = checkpointed(docs.where(text.isNotNull()).select(
-        F.col(id_col).alias("id"), version.alias("version"), hashes.alias("hashes")))
-    starts = repeated_windows(lines, run).groupBy("id", "version").agg(
-        F.collect_set("start").alias("starts"))
-    gone = starts.select(F.col("id").alias("__id"), F.col("version").alias("__version"), F.array_distinct(
-        F.flatten(F.transform("starts", lambda s: F.sequence(s, s + run - 1)))).alias("__gone"))
+        F.col(id_col).alias("id"), version.alias("version"), hashes.alias("hashes"), words.alias("words")))
+    windows = repeated_windows(lines, run, run_words).groupBy("id", "version").agg(
+        F.collect_set(F.struct("start", "width")).alias("windows"))
+    gone = windows.select(F.col("id").alias("__id"), F.col("version").alias("__version"), F.array_distinct(
+        F.flatten(F.transform("windows", lambda w: F.sequence(w["start"], w["start"] + w["width"] - 1)))).alias("__gone"))
     joined = docs.join(gone, docs[id_col].eqNullSafe(gone["__id"])
                        & (version == gone["__version"]), "left")
     own = F.split(text, "\n")

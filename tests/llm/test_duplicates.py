@@ -86,6 +86,36 @@ def test_lines_match_brute_force(spark):
     assert removed > 40
 
 
+def test_long_lines_match_brute_force(spark):
+    rng, run, run_words = random.Random(6), 3, 8
+    shared = [" ".join(f"s{i}" for i in range(k, k + n)) for k, n in enumerate([1, 4, 5, 8, 9, 12, 3, 6])]
+    texts = []
+    for _ in range(60):
+        a = rng.randrange(len(shared))
+        own = [f"own {rng.random()}" for _ in range(rng.randint(0, 2))]
+        texts.append("\n".join(own + shared[a:a + rng.randint(1, 3)] + own[:1]))
+    split = {i * 7 % 61: t.split("\n") for i, t in enumerate(texts)}
+    windows = [(i, j, tuple(own[j:j + n])) for i, own in sorted(split.items())
+               for j in range(len(own)) for n in range(1, run + 1) if j + n <= len(own)
+               and (n == run or sum(len(x.split()) for x in own[j:j + n]) > run_words)]
+    first = {}
+    for i, j, window in windows:
+        first.setdefault(window, (i, j))
+    gone = {(i, k) for i, j, window in windows if first[window] < (i, j) for k in range(j, j + len(window))}
+    found = lines.remove_repeated_lines(spark.createDataFrame(
+        [(i, "\n".join(own)) for i, own in split.items()], "doc_id long, text string"), run=run, run_words=run_words)
+    assert {r.doc_id: r.text for r in found.collect()} == {
+        i: "\n".join(x for k, x in enumerate(own) if (i, k) not in gone) for i, own in split.items()}
+    assert any(len(own) < run and (i, 0) in gone for i, own in split.items())
+
+
+def test_later_copy_of_one_long_line_goes(spark):
+    long, short = (" ".join(f"w{i}" for i in range(n)) for n in (51, 50))
+    docs = spark.createDataFrame([(1, long), (2, f"Title\n{long}"), (3, short), (4, short)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
+    assert found == {1: long, 2: "Title", 3: short, 4: short}
+
+
 def test_fingerprints_and_groups_match_brute_force(spark):
     rows = corpus(9, 80, 8)
     prints = {}
