@@ -32,9 +32,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that benchmark items do not cover noticeably."""
+    """Documents that benchmark items do not cover noticeably, without benchmark passages."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    return decontamination.decontaminate(docs, benchmark)
+    return decontamination.decontaminate(docs, benchmark, max_span=decontamination.WINDOW - 1)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from pelage.llm import chat, decontamination, html, jobs, language, packing, secret_scan
 
 RANKS = jobs.tokenizer_path("byte_bpe_50k.tiktoken")
@@ -251,6 +252,15 @@ def test_contaminated_documents_go(spark):
     assert cut[2] == f"{filler} . End" and cut[4] == "fine"
 
 
+def test_pipeline_cuts_benchmark_passages_from_long_documents(spark, scratch):
+    item = " ".join(f"item{i}" for i in range(13))
+    filler = " ".join(f"word{i}" for i in range(2000))
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, item), (2, f"{filler} {item}. End")], "doc_id long, text string")
+    kept = corpus_pipeline.uncontaminated(spark, docs, scratch).collect()
+    assert [tuple(r) for r in kept] == [(2, f"{filler} . End")]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")
