@@ -10,6 +10,8 @@ among the pieces of its length and takes the slot the plan has for that rank.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from array import array
 from collections import defaultdict
@@ -38,15 +40,25 @@ _encoders: dict[str, Callable[[str], list[int]]] = {}
 def encoder(ranks_file: str) -> Callable[[str], list[int]]:
     """Turns a text into ids by a byte-level BPE rank file, loaded once per process.
 
-    Control strings are plain text.
+    Added tokens, such as ``<|endoftext|>``, get their own id wherever they stand.
+    They are read from the tokenizer's JSON file, which has the same name as the
+    rank file and lies beside it.
     """
     import tiktoken
 
     if ranks_file not in _encoders:
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        _encoders[ranks_file] = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as f:
+            added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+        def encode(text: str) -> list[int]:
+            if any(token in text for token in added):
+                return encoding.encode(text, allowed_special="all")
+            return encoding.encode_ordinary(text)  # the same ids, faster
+
+        _encoders[ranks_file] = encode
     return _encoders[ranks_file]
 
 
@@ -141,7 +153,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", tex
     ``offset``. Documents longer than a sequence are cut into full pieces; what
     is left over is the first piece. A null or empty text is the closing token
     alone. Repeated rows are packed as often as they occur. Other columns are
-    not read. ``ranks_file`` must be readable on every executor.
+    not read. ``ranks_file`` and its JSON file must be readable on every executor.
     """
     spark = docs.sparkSession
     ship_library(spark)

@@ -20,9 +20,7 @@ TOKENIZER = jobs.tokenizer_path("byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer
-    found = Tokenizer.from_file(TOKENIZER)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(TOKENIZER)
 
 
 @settings(max_examples=300, deadline=None)
@@ -31,6 +29,15 @@ def test_ids_equal_the_other_tokenizer(tokenizer, text):
     assert packing.encoder(RANKS)(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["<|endoftext|>", "<|endoftext", "|>", "<", " ", "\n", "a", "'s", "é", "12"]),
+                max_size=9).map("".join))
+def test_added_tokens_have_their_own_id(tokenizer, text):
+    text = f"a <|endoftext|>{text}"
+    found = packing.encoder(RANKS)(text)
+    assert 50256 in found and found == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.dictionaries(st.integers(1, 20), st.integers(1, 50), max_size=12))
 def test_plan_gives_every_piece_its_own_place(counts):
