@@ -2,9 +2,9 @@
 
 A site repeats its template on every page. Each page's elements are hashed with
 everything below them, Spark counts on how many pages of a host every such
-subtree stands, and subtrees on many of them are deleted. Elements whose tag or
-class says that they are no content (menus, adverts, forms, comments) go as
-well, which also covers hosts with few pages.
+subtree stands, and subtrees on many of them are deleted. Elements whose tag says
+that they are no content (menus, forms) and containers whose name does (adverts,
+comments) go as well, which also covers hosts with few pages.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ MIN_PAGES = 5
 MIN_SHARE = 0.05
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
-_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 #: Elements whose content is text, not markup.
 _RAW = {"script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes"}
@@ -37,13 +37,21 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
 _NO_TEXT = {"head", "script", "style", "title", "template", "noscript", "nav", "footer", "aside", "form",
             "button", "select", "textarea", "iframe", "svg", "canvas", "object", "audio", "video", "dialog",
             "menu", "noembed", "noframes", "xmp"}
-#: Words in a class, id or role that mark an element as none of the article.
-_NO_ARTICLE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb",
-               "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie",
-               "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar",
-               "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
-               "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
-               "subscribe", "toolbar", "widget"}
+#: Elements that group others. Only these are judged by their names: an article,
+#: a heading or a paragraph is text whatever it is called.
+_CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "center", "fieldset", "details"}
+#: Whole class, id or role names of containers that are none of the article.
+#: Parts of a name say nothing: "no-sidebar" and "social-history" are content.
+_NO_ARTICLE = {"ad", "ads", "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "advert", "adverts",
+               "advertisement", "advertising", "adsbygoogle", "banner", "breadcrumb", "breadcrumbs", "comment",
+               "comments", "comment-list", "commentlist", "comments-area", "comment-respond", "complementary",
+               "consent", "contentinfo", "cookie", "cookies", "cookie-banner", "cookie-consent", "cookie-notice",
+               "disqus", "disqus_thread", "footer", "site-footer", "page-footer", "gdpr", "masthead", "menu",
+               "main-menu", "nav-menu", "modal", "nav", "navbar", "navigation", "main-nav", "site-nav",
+               "post-navigation", "newsletter", "newsletter-signup", "pagination", "popup", "promo", "related",
+               "related-articles", "related-posts", "replies", "search", "search-form", "share", "share-buttons",
+               "sharing", "sidebar", "signup", "social", "social-links", "social-share", "sponsor", "sponsored",
+               "subscribe", "toolbar", "widget", "widget-area"}
 #: Start tags that end an open element of these kinds.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
@@ -57,21 +65,32 @@ PARSED = "struct<blocks: array<struct<text: string, within: array<long>>>, subtr
 class _Element:
     __slots__ = ("tag", "hash", "dropped", "article", "id")
 
-    def __init__(self, tag: str, marks: str, parent: _Element | None):
+    def __init__(self, tag: str, marks: dict[str, str], parent: _Element | None):
         self.tag = tag
-        self.hash = xxhash.xxh64(f"<{tag} {marks}>")
+        self.hash = xxhash.xxh64(f"<{tag} {' '.join(marks.values())}>")
         self.id = 0
         self.article = tag in ("article", "main") or parent is not None and parent.article
-        named = tag not in ("html", "body") and not _NO_ARTICLE.isdisjoint(re.split(r"[^a-z]+", marks))
         header = tag == "header" and not (parent is not None and parent.article)
-        self.dropped = parent is not None and parent.dropped or tag in _NO_TEXT or named or header
+        self.dropped = parent is not None and parent.dropped or tag in _NO_TEXT or header or (
+            tag in _CONTAINERS and _no_article(tag, marks))
 
 
-def _marks(attributes: str) -> str:
+def _marks(attributes: str) -> dict[str, str]:
+    """Class, id and role of a start tag, in lower case."""
     if "=" not in attributes:
-        return ""
-    found = " ".join(m.strip("\"'") for m in _NAMED.findall(attributes))
-    return re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower()
+        return {}
+    return {name.lower(): value.strip("\"'").lower() for name, value in _NAMED.findall(attributes)}
+
+
+def _no_article(tag: str, marks: dict[str, str]) -> bool:
+    """Whether a container's names say that it is none of the article.
+
+    The id of a section is the anchor of its heading, so it may be any word.
+    """
+    names = marks.get("class", "").split()
+    if tag != "section" and "section" not in names:
+        names.append(marks.get("id", ""))
+    return not _NO_ARTICLE.isdisjoint(names + marks.get("role", "").split())
 
 
 def parse_page(html: str) -> dict:
@@ -79,7 +98,7 @@ def parse_page(html: str) -> dict:
 
     If the page has an article or main element, only what is inside counts.
     """
-    stack = [_Element("", "", None)]
+    stack = [_Element("", {}, None)]
     blocks: list[tuple[str, list[_Element], bool]] = []
     subtrees: list[_Element] = []
     text: list[str] = []

@@ -144,6 +144,24 @@ def test_template_text_goes(spark):
     assert found[91] == found[92] == "" and found[93] == "a < b\n\nplain"
 
 
+@pytest.mark.parametrize("start", [
+    '<article class="post tag-search">', '<article id="comments">', '<main class="widget">',
+    '<div class="content no-sidebar">', '<section id="social-history">', '<section id="search">',
+    '<div class="section" id="related">', '<h2 id="related-work">', '<h2 class="banner">', '<p class="notice">',
+    '<pre><span class="token comment">'])
+def test_named_content_stays(start):
+    assert [b["text"] for b in html.parse_page(f"<body>{start}Real text")["blocks"]] == ["Real text"]
+
+
+@pytest.mark.parametrize("start", [
+    '<div class="ad">', '<div class="box Sidebar">', '<div id=comments>', '<section class="related-posts">',
+    '<ul role="navigation">'])
+def test_named_containers_go(start):
+    tag = start[1:].split()[0]
+    found = html.parse_page(f"<article>Text{start}Other</{tag}></article>")["blocks"]
+    assert [b["text"] for b in found] == ["Text"]
+
+
 def test_repeated_paragraph_of_an_article_stays(spark):
     page = "<article><header><h1>Title {0}</h1></header><p>Quoted by all.</p><div>Sign here</div></article><p>Out"
     found = html.main_text(spark.createDataFrame(
