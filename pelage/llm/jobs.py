@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelage.llm import (chat, decontamination, exact, html, language, lines, packing, secret_scan,
-                        simhash, substrings)
+from pelage.llm import (chat, decontamination, exact, html, language, lines, packing, phrases,
+                        secret_scan, simhash, substrings)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,6 +100,11 @@ def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.exact_duplicates(_table(spark, data_dir, "documents"))
 
 
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words most often stand together."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Read formatted windows back into one row of digests per conversation.
 
