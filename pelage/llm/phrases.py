@@ -3,9 +3,9 @@
 Every task counts phrases in a trie of word ids whose leaves are hash tables: a
 table that grows too large bursts into one for each next word, and when the trie
 is full, its largest subtrees leave as sorted runs. Spark merges the runs of all
-tasks by the phrases' first words. A first pass over the texts finds which pairs of
-neighbouring words may be frequent, so that the trie never holds a phrase with a
-rare pair in it.
+tasks by the phrases' first words. A first pass over the texts finds which phrases of
+up to three words may be frequent, so that the trie never holds a phrase with a rare
+one inside.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pelage.llm import words
+from pelage.operators.joins import join_lookup
 from pelage.session import checkpointed, ship_library
 
 UNKNOWN = "und"
@@ -32,7 +33,9 @@ ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _WORD = ~ENDS
 _WORD[[0x20, 0x09]] = False
 
-#: Words and pairs may be frequent if their bit is set in a table of this size: 8 MB.
+#: Phrases of so many words are counted in the first pass. They may be frequent if
+#: their bit is set in a table of this size: 8 MB.
+FILTER_WORDS = 3
 FILTER_BITS = 26
 KEYS_AT_ONCE = 1 << 21
 
@@ -114,9 +117,9 @@ def _pieces(lang: pa.Array, texts: pa.Array) -> Iterator[tuple[words.Chunk, np.n
         yield chunk, row, hashes, np.cumsum(ENDS[chunk.data], dtype=np.int64)[chunk.starts]
 
 
-def _pairs(hashes: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all pairs of neighbouring words, and whether one piece holds both."""
-    return words.window_hashes(hashes, 2), piece[1:] == piece[:-1]
+def _keys(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A key for the phrase of ``n`` words that starts at each word."""
+    return hashes if n == 1 else words.window_hashes(hashes, n)
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,9 +134,10 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for _, _, hashes, piece in _pieces(batch.column(0), batch.column(1)):
-            pairs, inside = _pairs(hashes, piece)
-            waiting += [hashes.view(np.int64), pairs[inside].view(np.int64)]
-            size += 2 * len(hashes)
+            for n in range(1, FILTER_WORDS + 1):
+                keys = _keys(hashes, n)
+                waiting.append(keys[piece[n - 1:] == piece[:len(keys)]].view(np.int64))
+                size += len(waiting[-1])
             if size >= KEYS_AT_ONCE:
                 yield from counted()
                 size = 0
@@ -142,7 +146,7 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for every word and pair that occurs ``min_count`` times, as bytes.
+    """A bit for every short phrase that occurs ``min_count`` times, as bytes.
 
     Keys that share a bit only let more through. The table has a fixed size.
     """
@@ -164,14 +168,13 @@ def _marked(often: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _chunk_counts(hashes: np.ndarray, piece: np.ndarray, often: np.ndarray, max_words: int) -> Iterator[
         tuple[int, np.ndarray, np.ndarray]]:
     """For every length, where each different phrase first starts, and how often it occurs."""
-    pairs, inside = _pairs(hashes, piece)
-    whole = _marked(often, hashes)
-    linked = np.append(inside & _marked(often, pairs) & whole[:-1] & whole[1:], False)[:len(hashes)]
     for n in range(1, max_words + 1):
-        if n > 1:
-            whole = linked if n == 2 else whole & np.append(linked[n - 2:], np.zeros(n - 2, bool))
+        keys = _keys(hashes, n)
+        # A phrase is no more frequent than what it begins and ends with.
+        whole = piece == piece if n == 1 else whole[:-1] & whole[1:] & (piece[n - 1:] == piece[:len(keys)])
+        if n <= FILTER_WORDS:
+            whole = whole & _marked(often, keys)
         at = np.flatnonzero(whole)
-        keys = hashes if n == 1 else words.window_hashes(hashes, n)
         _, first, count = np.unique(keys[at], return_index=True, return_counts=True)
         yield n, at[first], count
 
@@ -264,8 +267,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         return counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name))
 
     totals = counts.where("phrase = ''").select("lang", F.col("n").alias("total"))
-    known = cuts.join(count_of("left", "l"), ["lang", "left"]).join(count_of("right", "r"), ["lang", "right"]).join(
-        totals, "lang")
+    known = cuts.join(count_of("left", "l"), ["lang", "left"]).join(count_of("right", "r"), ["lang", "right"])
+    known = join_lookup(known, totals, ["lang"], "inner")
     score = F.expr("(cast(1000 * a as decimal(19)) * cast(total as decimal(19))) div "
                    "(cast(l as decimal(19)) * cast(r as decimal(19)))")
     scored = known.groupBy("lang", "phrase", "a", F.col("total").alias("n")).agg(
