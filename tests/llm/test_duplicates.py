@@ -70,7 +70,7 @@ def test_lines_match_brute_force(spark):
         own = t.split("\n")
         for j in range(len(own) - run + 1):
             first.setdefault(tuple(own[j:j + run]), (i, j))
-    found = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), run=run)
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), run=run, least_words=0)
     assert found.columns == ["doc_id", "text", "block", "id", "fingerprint", "lines_removed"]
     texts, removed = {i: t for i, t, *_ in rows}, 0
     for r in found.collect():
@@ -103,12 +103,55 @@ def test_long_lines_match_brute_force(spark):
         first.setdefault(window, (i, j))
     gone = {(i, k) for i, j, window in windows if first[window] < (i, j) for k in range(j, j + len(window))}
     found = lines.remove_repeated_lines(spark.createDataFrame(
-        [(i, "\n".join(own)) for i, own in split.items()], "doc_id long, text string"), run=run, run_words=run_words)
+        [(i, "\n".join(own)) for i, own in split.items()], "doc_id long, text string"), run=run, run_words=run_words, least_words=0)
     assert {r.doc_id: r.text for r in found.collect()} == {
         i: "\n".join(x for k, x in enumerate(own) if (i, k) not in gone) for i, own in split.items()}
     assert any(len(own) < run and (i, 0) in gone for i, own in split.items())
 
 
+def test_runs_with_blank_lines_match_brute_force(spark):
+    rng, run, least = random.Random(8), 3, 5
+    shared = ["one two", "}", "", "three", "four five six", " ", "}", "seven eight", "}", "}", "}"]
+    split = {}
+    for i in rng.sample(range(200), 80):
+        a = rng.randrange(8)
+        split[i] = [f"own {rng.random()}", "", *shared[a:a + rng.randint(2, 9)], *rng.choices(["", "}", "x"], k=3)]
+    first, gone, windows = {}, set(), []
+    for i, own in sorted(split.items()):
+        filled = [k for k, line in enumerate(own) if line.strip()]
+        for at in range(len(filled) - run + 1):
+            places = filled[at:at + run]
+            window = tuple(own[k] for k in places)
+            if sum(len(line.split()) for line in window) >= least:
+                windows.append((i, places[0], places[-1], window))
+                first.setdefault(window, (i, places[0]))
+    for i, a, z, window in windows:
+        if first[window] < (i, a):
+            gone |= {(i, k) for k in range(a, z + 1)}
+    found = lines.remove_repeated_lines(spark.createDataFrame(
+        [(i, "\n".join(own)) for i, own in split.items()], "doc_id long, text string"), run=run, least_words=least)
+    assert len(gone) > 100 and {r.doc_id: r.text for r in found.collect()} == {
+        i: "\n".join(x for k, x in enumerate(own) if (i, k) not in gone) for i, own in split.items()}
+
+
+def test_braces_and_blank_lines_stay(spark):
+    end = "\n      }\n    }\n  }\n}"
+    texts = ["int a() {\n  if (x) {\n    for (;;) {\n      while (y) {" + end,
+             "int b() {\n  if (z) {\n    do {\n      switch (w) {" + end, "Body\n\n\n\nBody one", "Other\n\n\n\nBody two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()} == dict(enumerate(texts))
+
+
+def test_one_of_each_group_of_near_duplicates_stays(spark):
+    rows = [(5, "a b c", 1), (3, "a b c", 2), (3, "a b c", 3), (9, "other words here", 4), (None, "a b c", 5),
+            (None, None, 6), (7, "", 7), (8, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
+    found = simhash.drop_near_duplicates(docs)
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id or 0) for r in found.collect()) == [0, 0, 3, 7, 9]
+    assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
+
+
 def test_later_copy_of_one_long_line_goes(spark):
     long, short = (" ".join(f"w{i}" for i in range(n)) for n in (51, 50))
     docs = spark.createDataFrame([(1, long), (2, f"Title\n{long}"), (3, short), (4, short)], "doc_id long, text string")
