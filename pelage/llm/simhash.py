@@ -114,10 +114,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents of ``docs``, all columns, without near duplicates.
 
-    Of each component the document with the smallest id stays. Rows with a null
-    id stay only where no other document is like them.
+    Of each component the document with the smallest id stays, and of rows that
+    share an id one. Rows with a null id cannot be told apart and all stay.
     """
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    same = F.col(id_col).eqNullSafe(F.col("component_id"))
-    keep = found.where(same).select(F.col(id_col).alias("__kept")).distinct()
-    return docs.join(keep, docs[id_col].eqNullSafe(keep["__kept"]), "left_semi")
+    ids = checkpointed(found.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("__id")).agg(
+        F.bool_or(F.col(id_col) == F.col("component_id")).alias("stays"), F.count("*").alias("rows")).where(
+        "not stays or rows > 1"))
+    # Only ids to drop are joined: where they are few, no text is shuffled.
+    single = docs.join(ids.select("__id"), docs[id_col] == F.col("__id"), "left_anti")
+    repeated = docs.join(ids.where("stays").select("__id"), docs[id_col] == F.col("__id"), "left_semi")
+    return single.union(repeated.dropDuplicates([id_col]))
