@@ -23,7 +23,7 @@ from pelage.session import ship_library
 
 UNKNOWN = "und"
 SEGMENT = 2048
-BATCH = 256
+BATCH = 64
 LANDMARKS = 128
 
 #: Labelled texts of each language that a model is fitted on.
@@ -35,7 +35,12 @@ _FOLD[0x30:0x3A] = 0x20
 
 #: Where the presence of 1-, 2- and 3-grams is kept; longer ones are hashed.
 _PAIRS, _TRIPLES, _WIDTH = 256, 256 + 4096, 256 + 4096 + 8192
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
+
+
+def _has_letter(text: str) -> bool:
+    """Signs such as ½ and ² are numbers, not letters."""
+    return any(m[0].isalpha() for m in _LETTER_OR_NUMBER.finditer(text))
 
 
 def _presence(data: np.ndarray, segment: np.ndarray, n: int) -> np.ndarray:
@@ -111,7 +116,7 @@ class LanguageModel:
                 np.add.at(size, owner, n)
         best = total.argmax(axis=1)
         score = np.clip((total[np.arange(len(texts)), best] / np.maximum(size, 1) + 1) / 2, 0, 1)
-        known = [bool(self.languages and t.is_valid and _LETTER.search(t.as_py())) for t in texts]
+        known = [bool(self.languages and t.is_valid and _has_letter(t.as_py())) for t in texts]
         return ([self.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
                 [float(s) if k else 0.0 for s, k in zip(score, known)])
 
