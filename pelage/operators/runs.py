@@ -76,9 +76,12 @@ def stopping_state(spark: SparkSession, scores: list[tuple[int, float]], patienc
                    delta: float, mode: str = "max"):
     """The state after a run's (epoch, score) pairs so far: ``baseline``,
     ``counter``, ``stop_epoch`` (null while it goes on) and ``last_epoch``."""
-    items = spark.createDataFrame([(sorted(scores),)], "items array<struct<epoch: int, score: double>>")
-    return items.select(F.inline(F.array(
-        _fold_stop(F.col("items"), F.lit(patience), F.lit(delta), mode)))).first()
+    epochs, values = (F.lit(list(x)) for x in zip(*sorted(scores)))
+    items = F.transform(epochs, lambda epoch, i: F.struct(
+        epoch.alias("epoch"), F.get(values, i).alias("score")))
+    # Of literals only, so the planner computes it without a job.
+    state = _fold_stop(items, F.lit(patience), F.lit(delta), mode)
+    return spark.sql("SELECT * FROM VALUES (0)").select(state.alias("state")).first().state
 
 
 def early_stop(history: DataFrame, run_configs: DataFrame, metric: str = "valid_acc",

@@ -75,16 +75,9 @@ def photos_to_submission(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     valid = parts.where("split = 'valid'").select(
         "file_id", "label", "features",
         F.floor(F.col("split_rank") / F.lit(cfg.batch_size)).cast("long").alias("batch_id"))
-    resume = None
-    if checkpoint:
-        try:
-            state, epoch, best = TR.load_checkpoint(spark, checkpoint)
-            resume = state, epoch + 1, best
-        except HD.MissingHeadError:
-            log.warning("no checkpoint under %s yet: training starts afresh", checkpoint)
     root = checkpoint or work_dir(spark, "checkpoints", "photos", fresh=True)
     result = TR.fit(spark, train, valid, L.weights_array(L.class_weights_balanced(train)), cfg,
-                    "photos", root, resume)
+                    "photos", root, TR.resume_from(spark, checkpoint))
     log.warning("best validation accuracy %.4f, saved under %s", result.best_acc, root)
     head = TR.load_checkpoint(spark, root)[0].head
     scored = HD.score_head(rows, head, keys=("file_id", "id"))
