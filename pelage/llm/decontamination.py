@@ -10,6 +10,7 @@ others cannot hold a window.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -240,19 +241,25 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    import re
+def _without_spans(text: str, spans: list[dict]) -> str:
+    at = [m.span() for m in re.finditer(_WORD, text)]
+    kept, done = [], 0
+    for s in spans:
+        kept.append(text[done:at[s["start"]][0]])
+        done = at[s["stop"] - 1][1]
+    return "".join([*kept, text[done:]])
+
+
+def _shortened(indexes: list, texts: pa.Array, max_span: int | None) -> pa.Array:
+    """The hits of every text, and the text itself where spans had to be cut out."""
     out = []
-    for text, cut in zip(texts.to_pylist(), spans.to_pylist()):
-        if text is not None and cut:
-            at = [m.span() for m in re.finditer(_WORD, text)]
-            kept, done = [], 0
-            for s in cut:
-                kept.append(text[done:at[s["start"]][0]])
-                done = at[s["stop"] - 1][1]
-            text = "".join([*kept, text[done:]])
-        out.append(text)
-    return pa.array(out, pa.string())
+    for text, found in zip(texts, _scan(indexes, texts)):
+        n_hit = found["n_hit"].as_py()
+        spans = [s for s in found["spans"].as_py() if s["stop"] - s["start"] > max_span] if (
+            n_hit and max_span is not None) else []
+        out.append({"n_words": found["n_words"].as_py(), "n_hit": n_hit,
+                    "text": _without_spans(text.as_py(), spans) if spans else None})
+    return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("text", pa.string())]))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
@@ -265,11 +272,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     text; without that limit their text stays as it is. Texts without words stay.
     """
     ship_library(docs.sparkSession)
-    found = docs.withColumn("__overlap", overlap(
-        F.col(text_col), item_indexes(benchmark, window=window)))
-    kept = found.where(~contaminated(F.col("__overlap"), min_coverage))
-    if max_span is not None:
-        long_spans = F.filter("__overlap.spans", lambda s: s["stop"] - s["start"] > max_span)
-        kept = kept.withColumn(text_col, F.arrow_udf(_without_spans, "string")(
-            F.col(text_col), long_spans))
-    return kept.drop("__overlap")
+    indexes = item_indexes(benchmark, window=window)
+    # Hits and shortened texts come from one function, so a task needs one worker.
+    found = docs.withColumn("__found", F.arrow_udf(
+        lambda texts: _shortened(indexes, texts, max_span), "n_words long, n_hit long, text string")(F.col(text_col)))
+    kept = found.where(~contaminated(F.col("__found"), min_coverage))
+    return kept.withColumn(text_col, F.coalesce("__found.text", text_col)).drop("__found")

@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 
 from pelage.llm import words
 from pelage.llm.components import connected_components
+from pelage.operators.joins import join_lookup
 from pelage.session import checkpointed, ship_library
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 
+#: So many ids to drop are sent to every executor; with more, the documents are shuffled.
+BROADCAST_IDS = 1_000_000
+
 #: Row v: the bits of byte v, lowest first.
 _BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
 
@@ -122,6 +126,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.bool_or(F.col(id_col) == F.col("component_id")).alias("stays"), F.count("*").alias("rows")).where(
         "not stays or rows > 1"))
     # Only ids to drop are joined: where they are few, no text is shuffled.
-    single = docs.join(ids.select("__id"), docs[id_col] == F.col("__id"), "left_anti")
-    repeated = docs.join(ids.where("stays").select("__id"), docs[id_col] == F.col("__id"), "left_semi")
-    return single.union(repeated.dropDuplicates([id_col]))
+    same = docs[id_col] == F.col("__id")
+    single = join_lookup(docs, ids.select("__id"), same, "left_anti", BROADCAST_IDS)
+    repeated = ids.where("stays").select("__id")
+    if repeated.isEmpty():
+        return single
+    return single.union(join_lookup(docs, repeated, same, "left_semi", BROADCAST_IDS).dropDuplicates([id_col]))
