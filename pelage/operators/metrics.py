@@ -140,3 +140,37 @@ def running_accuracy(batches: DataFrame) -> DataFrame:
                         ["n", "correct"])
     return sums.select(*BATCH, F.col("loss").alias("batch_loss"), "cum_n", "cum_correct",
                        (F.col("cum_correct") / F.col("cum_n")).alias("running_accuracy"))
+
+
+def recall_by_weight_mode(scored: DataFrame, run_configs: DataFrame) -> DataFrame:
+    """Mean recall of cats and dogs over the runs of each class-weight mode.
+
+    A run counts by its last epoch with usable validation rows, and as much as any
+    other run, however many rows it has.
+    """
+    rows = scored.where("phase = 'valid'").select(*SCORED_COLUMNS).filter(scored_problem().isNull()).dropDuplicates(
+        SCORED_COLUMNS)
+    correct = (argmax_first(F.col("logits")) == F.col("label")).cast("int")
+    counts = rows.groupBy("run_id", "epoch", "label").agg(F.count("*").alias("n"), F.sum(correct).alias("ok"))
+    last = counts.groupBy("run_id", "epoch").agg(*[
+        F.try_divide(F.sum(F.when(F.col("label") == label, F.col("ok"))), F.sum(F.when(F.col("label") == label, F.col("n"))))
+        .alias(name) for label, name in enumerate(("cat", "dog"))]).groupBy("run_id").agg(
+        F.max_by(F.struct("cat", "dog"), "epoch").alias("recall"))
+    modes = join_lookup(last, run_configs.select("run_id", "weight_mode"), "run_id", "left")
+    means = modes.groupBy("weight_mode").agg(F.count("*").alias("n_runs"), F.avg("recall.cat").alias("recall_cat"),
+                                             F.avg("recall.dog").alias("recall_dog"))
+    return means.withColumn("balanced_accuracy", (F.col("recall_cat") + F.col("recall_dog")) / 2)
+
+
+def label_errors(labelled: DataFrame, scored: DataFrame) -> DataFrame:
+    """How often runs contradict the class in an image's name.
+
+    ``error_rate`` is the mean over runs of the share of the image's validation rows
+    that a run predicts as the other class. The logged label plays no part.
+    """
+    whole = (F.size("logits") == NUM_CLASSES) & ~any_nan(F.col("logits"))
+    rows = scored.where(F.col("phase") == "valid").where(whole).select(*SCORED_COLUMNS).dropDuplicates(SCORED_COLUMNS)
+    runs = rows.groupBy("file_id", "run_id").agg(F.count("*").alias("n"), F.sum(argmax_first(F.col("logits"))).alias("dogs"))
+    wrong = F.when(F.col("label") == 0, F.col("dogs")).otherwise(F.col("n") - F.col("dogs"))
+    return labelled.select("file_id", "file_name", "label").join(runs, "file_id").groupBy(
+        "file_id", "file_name", "label").agg(F.count("*").alias("n_runs"), F.avg(wrong / F.col("n")).alias("error_rate"))

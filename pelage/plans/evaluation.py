@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pelage.operators import manifest as M
 from pelage.operators import metrics as X
 from pelage.plans.common import table, write_table
 
@@ -62,3 +63,13 @@ def running_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     be scanned and shuffled once.
     """
     return X.running_accuracy(write_table(batch_losses(spark, data_dir), spark, "batch_losses"))
+
+
+def compare_weight_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether class weighting helps the rarer class: recalls by weight mode."""
+    return X.recall_by_weight_mode(_scored(spark, data_dir), _configs(spark, data_dir))
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images whose name and predictions disagree, to find misnamed photos."""
+    return X.label_errors(M.labelled_manifest(table(spark, data_dir, "image_files")), _scored(spark, data_dir))

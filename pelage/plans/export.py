@@ -55,7 +55,7 @@ def export_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
     stamp = E.submission_stamp()
     written = E.write_submissions(rows, out_dir, stamp)
     log.info("wrote %d submissions under %s", len(written), out_dir)
-    return rows.select("run_id", "id", "label")
+    return rows.orderBy("run_id", "id_int", "id", "label").select("run_id", "id", "label")
 
 
 def audit_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def submit(spark: SparkSession, preds: DataFrame, run_id: str, out_dir: str | No
         log.warning("label %s: %d", d.label, d.n)
     for p in E.preview_submission(rows).orderBy("rank").collect():
         log.warning("%d: %s,%s", p.rank, p.id, p.label)
-    return rows.select("id", "label")
+    return rows.orderBy("id_int", "id", "label").select("id", "label")
 
 
 def inference_to_submission(spark: SparkSession, data_dir: str, run_id: str = BASELINE_RUN,

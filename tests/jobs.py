@@ -23,6 +23,8 @@ SQL_JOBS = {
     "batch_losses": evaluation.batch_losses,
     "evaluate_epoch": evaluation.evaluate_epoch,
     "running_accuracy": evaluation.running_accuracy,
+    "compare_weight_modes": evaluation.compare_weight_modes,
+    "suspect_labels": evaluation.suspect_labels,
     "run_history_upsert": runs.run_history_upsert,
     "early_stop_epochs": runs.early_stop_epochs,
     "early_stop_on_loss": runs.early_stop_on_loss,
