@@ -2,7 +2,9 @@
 
 A site repeats its template on every page. Each page's elements are hashed with
 everything below them, Spark counts on how many pages of a host every such
-subtree stands, and subtrees on many of them are deleted. Elements whose tag says
+subtree stands, and subtrees on many of them are deleted. Pages are parsed twice, for
+their hashes and for their text, so that nothing of a page but hashes is kept or
+shuffled. Elements whose tag says
 that they are no content (menus, forms) and containers whose name does (adverts,
 comments) go as well, which also covers hosts with few pages.
 """
@@ -59,16 +61,20 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dt", "dd", "td", "th",
           "figcaption", "tr", "tbody", "thead"}
 
-PARSED = "struct<blocks: array<struct<text: string, within: array<long>>>, subtrees: array<long>, page: long>"
+#: Template subtrees of all hosts together that are sent to every executor.
+BROADCAST_SUBTREES = 2_000_000
 
 
 class _Element:
-    __slots__ = ("tag", "hash", "dropped", "article", "id")
+    __slots__ = ("tag", "hash", "dropped", "article", "id", "prose", "size", "parent")
 
     def __init__(self, tag: str, marks: dict[str, str], parent: _Element | None):
         self.tag = tag
         self.hash = xxhash.xxh64(f"<{tag} {' '.join(marks.values())}>")
         self.id = 0
+        self.parent = parent
+        self.prose = tag in _PROSE      # whether it is or holds article text
+        self.size = 0                   # characters of paragraphs inside
         self.article = tag in ("article", "main") or parent is not None and parent.article
         header = tag == "header" and not (parent is not None and parent.article)
         self.dropped = parent is not None and parent.dropped or tag in _NO_TEXT or header or (
@@ -108,6 +114,8 @@ def parse_page(html: str) -> dict:
         text.clear()
         if joined:
             blocks.append((joined, stack[1:], stack[-1].article))
+            if any(e.tag == "p" for e in stack):
+                stack[-1].size += len(joined)
 
     def say(part: str) -> None:
         if part:
@@ -121,10 +129,11 @@ def parse_page(html: str) -> dict:
             if stack[-1].tag not in _INLINE:
                 flush()
             done = stack.pop()
+            stack[-1].prose |= done.prose
+            stack[-1].size += done.size
             done.id = done.hash.intdigest() - (1 << 63)
             stack[-1].hash.update(done.hash.digest())
-            if done.tag not in _INLINE and not (done.article and (
-                    done.tag in _PROSE or not stack[-1].article)):
+            if done.tag not in _INLINE:
                 subtrees.append(done)
 
     at = 0
@@ -166,18 +175,41 @@ def parse_page(html: str) -> dict:
     flush()
     if any(inside for *_, inside in blocks):
         blocks = [b for b in blocks if b[2]]
+    else:
+        # Without an article element, the smallest one with most of the paragraphs is it.
+        body = next((e for e in subtrees if e.tag not in _PROSE and 2 * e.size > stack[0].size), None)
+        for e in reversed(subtrees):
+            e.article = e is body or e.parent.article
+    # Inside the article, only what holds no prose can be template text.
+    subtrees = [e for e in subtrees if not (e.article and (e.prose or not e.parent.article))]
     found = {id(e) for e in subtrees}
     return {"blocks": [{"text": t, "within": [e.id for e in own if id(e) in found]} for t, own, _ in blocks],
             "subtrees": sorted({e.id for e in subtrees}),
             "page": xxhash.xxh64_intdigest("\n".join(t for t, *_ in blocks)) - (1 << 63)}
 
 
-def parsed(html: Column) -> Column:
-    """``parse_page`` of a column; a null page is empty."""
-    span = pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))])
-    kind = pa.struct([("blocks", pa.list_(span)), ("subtrees", pa.list_(pa.int64())), ("page", pa.int64())])
-    return F.arrow_udf(lambda pages: pa.array([parse_page(p.as_py() or "") for p in pages], kind),
-                       PARSED)(html)
+def page_subtrees(html: Column) -> Column:
+    """The hashes of a page's ``subtrees`` and of its text, ``page``; a null page is empty."""
+    kind = pa.struct([("subtrees", pa.list_(pa.int64())), ("page", pa.int64())])
+
+    def batch(pages: pa.Array) -> pa.Array:
+        found = (parse_page(p.as_py() or "") for p in pages)
+        return pa.array([{"subtrees": x["subtrees"], "page": x["page"]} for x in found], kind)
+
+    return F.arrow_udf(batch, "subtrees array<long>, page long")(html)
+
+
+def page_text(html: Column, template: Column) -> Column:
+    """The text blocks of a page that stand in no ``template`` subtree."""
+    def batch(pages: pa.Array, templates: pa.Array) -> pa.Array:
+        out = []
+        for page, own in zip(pages, templates):
+            gone = set(own.as_py() or ())
+            out.append("\n\n".join(b["text"] for b in parse_page(page.as_py() or "")["blocks"]
+                                   if gone.isdisjoint(b["within"])))
+        return pa.array(out, pa.string())
+
+    return F.arrow_udf(batch, "string")(html, template)
 
 
 def host(url: Column) -> Column:
@@ -213,11 +245,12 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     columns are not read.
     """
     ship_library(pages.sparkSession)
-    rows = checkpointed(pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), host(F.col(url_col)).alias("host"),
-        parsed(F.col(html_col)).alias("p")).select("id", "url", "host", "p.*"))
-    marked = rows.join(site_templates(rows, min_pages, min_share), "host", "left")
-    template = F.coalesce("template", F.array().cast("array<long>"))
-    kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["within"], template))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host(F.col(url_col)).alias("host"),
+                        F.col(html_col).alias("html"))
+    hashes = rows.select("host", page_subtrees(F.col("html")).alias("p")).select("host", "p.*")
+    templates = checkpointed(site_templates(checkpointed(hashes), min_pages, min_share))
+    # Where all templates are few, pages stay where they are; else they are dealt by host.
+    few = (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST_SUBTREES
+    marked = rows.join(F.broadcast(templates) if few else templates, "host", "left")
     return marked.select(F.col("id").alias(id_col), F.col("url").alias(url_col),
-                         F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
+                         page_text(F.col("html"), F.col("template")).alias("text"))

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -298,3 +299,25 @@ def test_empty_tables(spark):
 
 def test_tokenizer_folder_is_a_setting():
     assert RANKS.startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_repeated_prose_of_an_article_stays(spark):
+    # Made-up recipes: headings and a line that every page of the site has.
+    def recipe(i, tag):
+        return (f"<body><div><a href=/>Home</a> | <a href=/all>All recipes</a></div><{tag}><h1>Dish {i}</h1><div>"
+                f"<p>Serves four.</p></div><h2>Ingredients</h2><ul><li>Salt</li><li>{i} eggs</li></ul><h2>Method</h2>"
+                f"<p>Boil dish {i} for {i} minutes, then let it rest.</p></{tag}><div>Kitchen Ltd</div></body>")
+
+    rows = [(i, f"https://{tag}.example/{i}", recipe(i, tag)) for i in range(20) for tag in ("div", "article")]
+    found = html.main_text(spark.createDataFrame(rows + rows[:2], "page_id long, url string, html string")).collect()
+    assert len(found) == 42
+    for r in found:
+        i = r.page_id
+        assert r.text.split("\n\n") == [f"Dish {i}", "Serves four.", "Ingredients", "Salt", f"{i} eggs", "Method",
+                                        f"Boil dish {i} for {i} minutes, then let it rest."]
+
+
+def test_number_signs_are_no_letters():
+    model = language.LanguageModel.fit(["the house", "das haus"], ["en", "de"])
+    assert model.predict(pa.array(["½ ²", "½ a", None]))[0][::2] == ["und", "und"]
+    assert model.predict(pa.array(["½ a"]))[0] != ["und"]
