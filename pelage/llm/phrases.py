@@ -37,7 +37,7 @@ _WORD[[0x20, 0x09]] = False
 #: their bit is set in a table of this size: 8 MB.
 FILTER_WORDS = 3
 FILTER_BITS = 26
-KEYS_AT_ONCE = 1 << 21
+KEYS_AT_ONCE = 1 << 20
 
 _Container = dict[tuple[int, ...], int]
 
@@ -54,7 +54,7 @@ class _Node:
 class PhraseTrie:
     """Counts of sequences of word ids, in hash tables below a shallow trie."""
 
-    def __init__(self, burst: int = 4096, full: int = 1 << 19) -> None:
+    def __init__(self, burst: int = 4096, full: int = 1 << 17) -> None:
         self.root, self.burst, self.full, self.size = _Node(), burst, full, 0
 
     def add(self, ids: tuple[int, ...], count: int) -> None:
