@@ -72,16 +72,26 @@ def _fold_stop(items: Column, patience: Column, delta: Column, mode: str) -> Col
     return F.aggregate(items, init, step)
 
 
+def stopping_states(spark: SparkSession, runs: list[tuple[list[tuple[int, float]], int, float]],
+                    mode: str = "max") -> list:
+    """:func:`stopping_state` of several runs, each given as (epoch, score) pairs,
+    patience and delta."""
+    def state(scores: list[tuple[int, float]], patience: int, delta: float) -> Column:
+        epochs, values = (F.lit(list(x)) for x in zip(*sorted(scores)))
+        items = F.transform(epochs, lambda epoch, i: F.struct(
+            epoch.alias("epoch"), F.get(values, i).alias("score")))
+        return _fold_stop(items, F.lit(patience), F.lit(delta), mode)
+
+    # Of literals only, so the planner computes it without a job.
+    return list(spark.sql("SELECT * FROM VALUES (0)").select(
+        *[state(*run).alias(f"run{i}") for i, run in enumerate(runs)]).first())
+
+
 def stopping_state(spark: SparkSession, scores: list[tuple[int, float]], patience: int,
                    delta: float, mode: str = "max"):
     """The state after a run's (epoch, score) pairs so far: ``baseline``,
     ``counter``, ``stop_epoch`` (null while it goes on) and ``last_epoch``."""
-    epochs, values = (F.lit(list(x)) for x in zip(*sorted(scores)))
-    items = F.transform(epochs, lambda epoch, i: F.struct(
-        epoch.alias("epoch"), F.get(values, i).alias("score")))
-    # Of literals only, so the planner computes it without a job.
-    state = _fold_stop(items, F.lit(patience), F.lit(delta), mode)
-    return spark.sql("SELECT * FROM VALUES (0)").select(state.alias("state")).first().state
+    return stopping_states(spark, [(scores, patience, delta)], mode)[0]
 
 
 def early_stop(history: DataFrame, run_configs: DataFrame, metric: str = "valid_acc",
