@@ -12,10 +12,10 @@ import argparse
 import sys
 
 from pelage.plans import (evaluation, export, features, images, manifests, runs, scoring,
-                          training)
+                          selection, training)
 from pelage.streaming import manifest_stream, metrics_stream, run_monitor, score_stream
 
-MODULES = (manifests, evaluation, runs, features, scoring, export, images, training,
+MODULES = (manifests, evaluation, runs, features, scoring, export, images, training, selection,
            manifest_stream, metrics_stream, run_monitor, score_stream)
 
 
