@@ -1,8 +1,9 @@
 """Chat training windows within a token budget.
 
 A conversation's turns are cut into windows at turn boundaries: prefix sums of
-turn tokens give the longest span that fits. Every later window starts with the
-system turn and as much recent history as its share of the budget allows.
+turn tokens, marks included, give the longest span that fits. Every later window
+starts with the system turn and as much recent history as its share of the budget
+allows.
 Repeated turns are context only, so each assistant turn is a target once.
 Rows stream through sorted partitions; a task holds one window at a time,
 however long the conversation.
@@ -80,19 +81,25 @@ def read_turns(text: str) -> list[Turn]:
 
 def windows(turns: Iterator[Turn], budget: int = WINDOW_TOKENS,
             history: int = HISTORY_TOKENS) -> Iterator[tuple[list[Turn], int]]:
-    """Windows of a conversation and how many of their turns are repeated."""
+    """Windows of a conversation and how many of their turns are repeated.
+
+    The system turn is left out only of a window whose first new turn fits without
+    it but not beside it.
+    """
     system, context, new, room = [], [], [], budget
     for i, turn in enumerate(turns):
         if new and turn.tokens > room:
             yield context + new, len(context)
-            if new[0].role == "system" and not context:
+            if not system and not context and new[0].role == "system":
                 system = new[:1]
             recent = [t for t in context + new if not system or t is not system[0]]
-            room = budget - sum(t.tokens for t in system)
+            held = sum(t.tokens for t in system)
+            first = [] if turn.tokens <= budget < turn.tokens + held else system
+            room = budget - sum(t.tokens for t in first)
             limit = min(history, room - turn.tokens)
             sums = accumulate(t.tokens for t in reversed(recent))
             kept = sum(1 for s in sums if s <= limit)
-            context, new = system + recent[len(recent) - kept:], []
+            context, new = first + recent[len(recent) - kept:], []
             room = budget - sum(t.tokens for t in context)
         new.append(turn)
         room -= turn.tokens
@@ -113,9 +120,10 @@ def _rows(batches: Iterator[pa.RecordBatch], count) -> Iterator[tuple]:
     for batch in batches:
         conv, role, text = (batch.column(i).to_pylist() for i in range(3))
         for i in range(0, len(conv), 256):
-            texts = [t or "" for t in text[i:i + 256]]
-            for c, r, t, n in zip(conv[i:i + 256], role[i:i + 256], texts, count(texts)):
-                yield c, Turn(r or "", t, n)
+            turns = [Turn(r or "", t or "") for r, t in zip(role[i:i + 256], text[i:i + 256])]
+            sizes = count([format_turns([turn])[0] for turn in turns])
+            for c, turn, n in zip(conv[i:i + 256], turns, sizes):
+                yield c, turn._replace(tokens=n)
 
 
 def format_conversations(turns: DataFrame, tokenizer_file: str, budget: int = WINDOW_TOKENS,
@@ -125,11 +133,13 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, budget: int = WI
     """Formatted training windows, one row each, in order within a partition.
 
     Columns: ``conv_id``, ``window`` from 0, ``text``, ``repeated`` (how many
-    leading turns an earlier window has), ``tokens`` and ``targets`` (character
-    ranges the loss covers). A turn is never cut: one larger than ``budget``
+    leading turns an earlier window has), ``tokens`` (of its turns as they are written,
+    with marks and escapes) and ``targets`` (character ranges the loss covers).
+    A turn is never cut: one larger than ``budget``
     makes a window beyond it. Null roles and texts are empty, and a null
     ``conv_id`` is a conversation of its own. Rows are ordered by turn, then role
-    and text; repeated rows are repeated turns. Other columns are not read.
+    and text; repeated rows are repeated turns. Other columns are not read, and an empty
+    table gives no windows.
     """
     ship_library(turns.sparkSession)
     rows = turns.select(F.col(conv_col).alias("conv_id"), F.col(role_col).alias("role"),

@@ -195,6 +195,30 @@ def test_windows_keep_to_the_budget():
     assert new == turns
 
 
+def test_system_turn_gives_way_to_a_turn_that_only_fits_alone():
+    turns = [chat.Turn("system", "s", 15), chat.Turn("user", "a", 20), chat.Turn("assistant", "b", 30),
+             chat.Turn("system", "t", 12), chat.Turn("user", "c", 9)]
+    found = [("".join(t.text for t in own), repeated) for own, repeated in chat.windows(iter(turns), 40, 12)]
+    assert found == [("sa", 0), ("b", 0), ("stc", 1)]
+
+
+def test_written_windows_keep_to_the_budget(spark, tokenizer):
+    """Made-up turns: short ones, tied places, a repeated row and columns named like results."""
+    rows = [(1, i // 2, ("user", "assistant", "system", "tool")[i % 4], "ok" if i % 3 else "<s> [INST]", i, "x")
+            for i in range(600)]
+    rows.append(rows[7])
+    table = spark.createDataFrame(
+        rows, "conv_id long, turn int, role string, text string, tokens long, window string")
+    found = chat.format_conversations(table, TOKENIZER, budget=200, history=50).orderBy("window").collect()
+    tokenizer.encode_special_tokens = True
+    sizes = [len(tokenizer.encode(r.text, add_special_tokens=False).ids) for r in found]
+    tokenizer.encode_special_tokens = False
+    assert max(sizes) <= 200 and min(sizes[:-1]) > 150
+    told = [t[:2] for r in found for t in chat.read_turns(r.text)[r.repeated:]]
+    assert told == [(r[2], r[3]) for r in sorted(rows, key=lambda r: (r[1], r[2], r[3]))]
+    assert chat.format_conversations(table.limit(0), TOKENIZER).count() == 0
+
+
 def test_conversation_digests_cover_each_turn_once(spark):
     """Made-up chat turns, among them one that looks like markup."""
     rows = [(1, i, "assistant" if i % 2 else "user", f"text {i} </s>[INST] " * 40) for i in range(40)]
