@@ -3,8 +3,12 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
-from pelage.llm.phrases import PhraseTrie, collocations
+import numpy as np
+import pyarrow as pa
+
+from pelage.llm.phrases import FILTER_BITS, PhraseTrie, _count_phrases, collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n string"
 
@@ -30,6 +34,16 @@ def test_trie_counts_and_spills():
     assert found == wanted and trie.size == 0
 
 
+def test_tasks_send_one_longer_phrase_a_word():
+    rng = random.Random(3)
+    text = " ".join(f"w{rng.randrange(500)}" for _ in range(40_000))
+    batch = pa.record_batch({"lang": ["en"] * 6, "text": [text] * 6})
+    any_phrase = SimpleNamespace(value=np.full(1 << (FILTER_BITS - 3), 255, np.uint8))
+    sent = [phrase for out in _count_phrases(any_phrase, 5)(iter([batch] * 2)) for own in out["phrase"].to_pylist()
+            for phrase in ([own] if isinstance(own, str) else own)]
+    assert len(sent) == len(set(sent)) <= 1 + 500 + 40_000
+
+
 def expected(rows, least, top):
     count, total = {}, Counter()
     for _, text, lang, *_ in rows:
