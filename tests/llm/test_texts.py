@@ -39,6 +39,33 @@ def test_added_tokens_have_their_own_id(tokenizer, text):
     assert 50256 in found and found == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from(
+    ["<|endoftext|>", "<|endoftext", " ", " ", "  ", "\n", "\t", "\x1c", "\x7f", "\x85", "\xa0", "\u1680", "\u2003",
+     "\u2028", "\u3000", "a", "the", "'s", "'", "é", "日", "か", "“", "12", ".", "😀"]), max_size=12).map("".join), max_size=6),
+    st.integers(0, 3))
+def test_texts_encoded_together_have_the_same_ids(tokenizer, texts, skipped):
+    found = packing.encoder(RANKS).encode_all(pa.array(texts, pa.string()).slice(skipped))
+    assert [ids.tolist() for ids in found] == [
+        tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[skipped:]]
+
+
+def test_recurring_words_are_merged_once(monkeypatch):
+    encoder, merged = packing.Encoder(RANKS), []
+
+    class Counted:
+        def __getattr__(self, name, encoding=encoder.encoding):
+            def encode(text, **options):
+                merged.append(len(text))
+                return getattr(encoding, name)(text, **options)
+            return encode
+
+    monkeypatch.setattr(encoder, "encoding", Counted())
+    texts = pa.array([f"{i} " + "some words that recur " * 100 for i in range(20)])
+    assert sum(map(len, encoder.encode_all(texts))) > 20 * 400
+    assert sum(merged) < 200
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.dictionaries(st.integers(1, 20), st.integers(1, 50), max_size=12))
 def test_plan_gives_every_piece_its_own_place(counts):
